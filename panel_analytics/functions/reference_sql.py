@@ -1,0 +1,11 @@
+"""Shared pieces of the DuckDB statements that state expected results in tests.
+
+The statements run over views named after the stored tables.  ``PANEL`` is
+the clean panel: year in range, income and population positive (NaN is not).
+"""
+
+VALID_ROW = ("ano BETWEEN 2010 AND 2100 AND renda_media > 0 AND NOT isnan(renda_media) "
+             "AND populacao > 0")
+
+PANEL = f"WITH panel AS (SELECT * FROM area_income WHERE {VALID_ROW}), " \
+        "latest AS (SELECT * FROM panel WHERE ano = (SELECT max(ano) FROM panel)) "
