@@ -63,6 +63,12 @@ def _beyond(c: str, limit: float) -> Column:
     return F.isnan(v) | (F.abs(v) >= limit)
 
 
+def _magnitude_at_least(c: str, limit: float) -> Column:
+    """|value| >= limit for real numbers; NaN is left to the null and positivity rules."""
+    v = F.col(c).cast("double")
+    return ~F.isnan(v) & (F.abs(v) >= limit)
+
+
 def check_types(df: DataFrame) -> DataFrame:
     """Values that do not fit the typed table: text too long or numbers beyond their decimal precision."""
     return _rule_rows(df, [
@@ -85,7 +91,7 @@ def row_rules() -> list[tuple[str, Column]]:
         ("populacao_positive", ~is_positive(S.WEIGHT)),
         ("uf_length", _too_long(S.ENTITY, S.ENTITY_MAX_LEN)),
         ("regiao_length", _too_long(S.GROUP, S.GROUP_MAX_LEN)),
-        ("renda_media_fit", _beyond(S.AMOUNT, S.AMOUNT_LIMIT)),
+        ("renda_media_fit", _magnitude_at_least(S.AMOUNT, S.AMOUNT_LIMIT)),
         ("not_null", not_null),
     ]
 
@@ -219,7 +225,7 @@ _RULES = [
     ("populacao_positive", _NOT_POSITIVE_INT.format(c="populacao")),
     ("uf_length", "coalesce(length(uf) > 2, false)"),
     ("regiao_length", "coalesce(length(regiao) > 20, false)"),
-    ("renda_media_fit", _beyond_sql("renda_media", "1e10")),
+    ("renda_media_fit", "coalesce(NOT isnan(renda_media) AND abs(renda_media) >= 1e10, false)"),
     ("not_null", "(ano IS NULL OR uf IS NULL OR regiao IS NULL OR renda_media IS NULL "
                  "OR populacao IS NULL OR salario_minimo IS NULL)"),
 ]
