@@ -42,7 +42,7 @@ def clean_delivered_files(lines: DataFrame, out_dir: str) -> DataFrame:
     report, prepared = C.file_checks(lines)
     report.write.parquet(f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
-    out_lines = C.clean_file_lines(report, prepared)
+    out_lines = C.clean_file_lines(lines, report, prepared)
     (out_lines.repartition(C.FILE).sortWithinPartitions(C.FILE, C.LINE)
      .select(C.FILE, "value").write.partitionBy(C.FILE).text(f"{out_dir}/files"))
     return report

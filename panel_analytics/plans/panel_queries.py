@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panel_analytics import schema as S
 from panel_analytics.operators import aggregates as A
+from panel_analytics.operators import clusters as CL
 from panel_analytics.operators import etl as E
 from panel_analytics.operators import growth as G
 from panel_analytics.operators import measures as M
@@ -241,3 +242,7 @@ def derive_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated total income for every raw row, to 2 places."""
     return E.derive_total(area_income(spark, data_dir)).select("registro", S.TOTAL)
+
+
+def state_trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CL.state_trajectory_clusters(panel(spark, data_dir))
