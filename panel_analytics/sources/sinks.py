@@ -16,6 +16,10 @@ from panel_analytics import schema as S
 # Keep text exactly as stored: no trimming on write or read.
 _CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false"}
+# Spark writes null as an empty field and an empty string as "".  Reading
+# with a null marker that never occurs in text keeps the two apart: an
+# unquoted empty field still reads as null, a quoted one as "".
+_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000"}
 
 # The panel columns as plain Spark types, for CSV round trips.
 PANEL_CSV_SCHEMA = T.StructType([
@@ -42,7 +46,7 @@ def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType = PANEL_CSV_SCHEMA,
                    fail_fast: bool = True) -> DataFrame:
     """Read CSV files with a header into a declared schema, by field position."""
-    reader = spark.read.schema(schema).options(**_CSV_OPTIONS)
+    reader = spark.read.schema(schema).options(**_READ_OPTIONS)
     if fail_fast:
         reader = reader.option("mode", "FAILFAST")
     return reader.csv(path)
@@ -50,7 +54,7 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType = PANEL_
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files with a header and let Spark infer each column's type (an extra pass)."""
-    return spark.read.options(**_CSV_OPTIONS).option("inferSchema", "true").csv(path)
+    return spark.read.options(**_READ_OPTIONS).option("inferSchema", "true").csv(path)
 
 
 _TABLE_DDL = (
