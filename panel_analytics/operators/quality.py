@@ -127,6 +127,19 @@ def split_quarantine(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
+def write_quarantine(df: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``clean/`` and ``quarantine/`` tables under ``out_dir``; returns the quarantine as stored.
+
+    Both tables come from one tagged pass; every input row lands in exactly
+    one of them.
+    """
+    clean, quarantined = split_quarantine(df)
+    clean.write.parquet(f"{out_dir}/clean")
+    quarantined.write.parquet(f"{out_dir}/quarantine")
+    stored = df.sparkSession.read.parquet(f"{out_dir}/quarantine")
+    return stored.select("registro", S.PERIOD, S.ENTITY, S.AMOUNT, S.WEIGHT, "motivos")
+
+
 def quarantine_invalid_rows(df: DataFrame) -> DataFrame:
     """The quarantined rows with their reasons (see :func:`split_quarantine`)."""
     _, quarantined = split_quarantine(df)

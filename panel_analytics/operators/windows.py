@@ -3,9 +3,10 @@
 A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key to
 one task.  ``balanced_lag`` range-partitions the rows on the full sort key
 (key columns, then order columns) so a hot key is spread over many tasks,
-computes the lag inside each (key, range partition) piece, and repairs the
-first row of every piece with the last value of the piece before it, taken
-from a small per-piece aggregate.  The result is exactly the plain window's.
+computes the lag inside each (key, range piece), and repairs the first row
+of every piece with the last value of the piece before it.  The repair table
+has one row per (key, piece) and is aggregated from the windowed rows
+without another shuffle; the result is exactly the plain window's.
 """
 
 from __future__ import annotations
@@ -25,24 +26,24 @@ def balanced_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(c).asc_nulls_last() for c in [*keys, *order]]
-    pieces = df.repartitionByRange(n, *sort_cols).withColumn("_piece", F.spark_partition_id())
+    order_cols = [F.col(c).asc_nulls_last() for c in order]
+    pieces = (df.repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys], *order_cols)
+              .withColumn("__lag_piece", F.spark_partition_id()))
 
-    in_piece = Window.partitionBy(*keys, "_piece").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    in_piece = Window.partitionBy(*keys, "__lag_piece").orderBy(*order_cols)
     lagged = (pieces.withColumn(out, F.lag(value).over(in_piece))
-              .withColumn("_first", F.row_number().over(in_piece) == 1))
-
-    # Last value of every (key, piece) and, beside it, the last value of the
-    # previous piece holding the same key.  One row per piece and key.
-    order_key = F.struct(*[F.col(c) for c in order])
-    tails = (pieces.groupBy(*keys, "_piece")
-             .agg(F.max_by(F.col(value), order_key).alias("_tail"))
-             .withColumn("_carry", F.lag("_tail").over(Window.partitionBy(*keys).orderBy("_piece")))
-             .drop("_tail"))
-
-    firsts = lagged.where("_first")
-    join_cond = [firsts[k].eqNullSafe(tails[k]) for k in keys] + [firsts["_piece"] == tails["_piece"]]
-    repaired = (firsts.join(tails, join_cond, "left")
-                .select(*[firsts[c] for c in lagged.columns if c != out], tails["_carry"].alias(out)))
-    rest = lagged.where(~F.col("_first"))
-    return rest.unionByName(repaired.select(*lagged.columns)).drop("_piece", "_first")
+              .withColumn("__lag_first", F.row_number().over(in_piece) == 1))
+
+    # Last value of every (key, piece), then the previous piece's last value
+    # for the same key.  Grouping by the window's own partitioning adds no shuffle.
+    tails = (lagged.groupBy(*keys, "__lag_piece")
+             .agg(F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("__lag_tail"))
+             .withColumn("__lag_carry", F.lag("__lag_tail").over(Window.partitionBy(*keys).orderBy("__lag_piece")))
+             .where(F.col("__lag_carry").isNotNull())
+             .select(*[F.col(k).alias(f"__lag_k{i}") for i, k in enumerate(keys)], F.col("__lag_piece").alias("__lag_p"),
+                     "__lag_carry"))
+
+    cond = [lagged[k].eqNullSafe(tails[f"__lag_k{i}"]) for i, k in enumerate(keys)] + [lagged["__lag_piece"] == tails["__lag_p"]]
+    joined = lagged.join(tails, cond, "left")
+    repaired = F.when(F.col("__lag_first"), F.col("__lag_carry")).otherwise(F.col(out))
+    return joined.select(*[c for c in df.columns], repaired.alias(out))

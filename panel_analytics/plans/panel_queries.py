@@ -20,6 +20,7 @@ from panel_analytics.operators import quality as Q
 from panel_analytics.operators import ranking as R
 from panel_analytics.operators import sketches as K
 from panel_analytics.operators import trend as TR
+from panel_analytics.session import new_run_dir
 from panel_analytics.sources.tables import area_income
 
 
@@ -215,7 +216,9 @@ def validate_income_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.quarantine_invalid_rows(area_income(spark, data_dir))
+    """Write clean rows and quarantined rows (with reasons) as two tables; return the quarantine."""
+    out = new_run_dir(spark, "quarantine_invalid_rows")
+    return Q.write_quarantine(area_income(spark, data_dir), out)
 
 
 def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
