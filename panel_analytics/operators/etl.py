@@ -22,6 +22,11 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def missing_columns(df: DataFrame, columns: tuple[str, ...] = (S.ENTITY, S.GROUP)) -> list[str]:
+    """Required columns absent from ``df`` (a schema check; no data is read)."""
+    return [c for c in columns if c not in df.columns]
+
+
 def derive_ratio(df: DataFrame) -> DataFrame:
     """Replace (or add) the ratio column: income / wage to 2 places, as decimal(10,2)."""
     return df.withColumn(S.RATIO, to_decimal(derived_ratio(), 10, 2))

@@ -7,7 +7,7 @@ states that tie, never a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
@@ -72,12 +72,15 @@ def overview_kpis(panel: DataFrame) -> DataFrame:
     return partials.agg(*_cards(best_max, best_min))
 
 
-def measures_by(panel: DataFrame, by: str = S.GROUP) -> DataFrame:
+def measures_by(panel: DataFrame, by: str = S.GROUP, where: Column | None = None) -> DataFrame:
     """The overview measures per value of ``by``, each using its own latest year.
 
     This is what a dashboard slicer shows: a region that stopped reporting
     earlier is measured on its own last year.  A null ``by`` value is a group.
+    ``where`` is an optional slicer predicate applied before anything else.
     """
+    if where is not None:
+        panel = panel.where(where)
     partials = _state_partials(panel, [by, S.PERIOD, S.ENTITY])
     per_group = Window.partitionBy(by)
     latest = (partials.withColumn("_last", F.max(S.PERIOD).over(per_group))

@@ -30,19 +30,19 @@ def _rule_rows(df: DataFrame, rules: list[tuple[str, Column]], name_col: str = "
     return counts.select(F.inline(pairs))
 
 
-def period_range_violation(period: str = S.PERIOD) -> Column:
-    return ~in_period_range(period)
+def period_range_violation(period: str = S.PERIOD, lo: int = S.PERIOD_MIN, hi: int = S.PERIOD_MAX) -> Column:
+    return ~in_period_range(period, lo, hi)
 
 
-def check_period_range(df: DataFrame) -> DataFrame:
-    """Rows whose year is null or outside 2010-2100 (the bounds pass)."""
-    return _rule_rows(df, [("period_range", period_range_violation())])
+def check_period_range(df: DataFrame, lo: int = S.PERIOD_MIN, hi: int = S.PERIOD_MAX,
+                       period: str = S.PERIOD) -> DataFrame:
+    """Rows whose year is null or outside ``lo``-``hi`` (the bounds pass)."""
+    return _rule_rows(df, [("period_range", period_range_violation(period, lo, hi))])
 
 
-def check_positive(df: DataFrame) -> DataFrame:
-    """Rows whose income or population is null, NaN, zero or negative."""
-    return _rule_rows(df, [("renda_media_positive", ~is_positive(S.AMOUNT)),
-                           ("populacao_positive", ~is_positive(S.WEIGHT))])
+def check_positive(df: DataFrame, columns: tuple[str, ...] = (S.AMOUNT, S.WEIGHT)) -> DataFrame:
+    """Rows whose value is null, NaN, zero or negative, one rule ``<column>_positive`` per column."""
+    return _rule_rows(df, [(f"{c}_positive", ~is_positive(c)) for c in columns])
 
 
 def check_not_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -180,28 +180,28 @@ def baseline_consistency_check(df: DataFrame) -> DataFrame:
 
 
 def derived_column_audit(df: DataFrame) -> DataFrame:
-    """Stored ratio and total against the values recomputed from income, wage and population."""
-    checks = []
-    for name, stored, recomputed, differs in [
-        (S.RATIO, F.col(S.RATIO), derived_ratio(),
-         lambda s, r: F.abs(s - r) > 0.015),
-        (S.TOTAL, F.col(S.TOTAL), derived_total(),
-         lambda s, r: F.abs(s - r) > 1e-9 * F.abs(r)),
-    ]:
-        checks.append((name, stored, recomputed, differs))
-    aggs = []
-    for i, (_, stored, recomputed, differs) in enumerate(checks):
-        aggs += [
-            F.count_if(stored.isNull()).alias(f"_n{i}"),
-            F.count_if(stored.isNotNull() & recomputed.isNotNull()
-                       & F.coalesce(differs(stored, recomputed), F.lit(False))).alias(f"_d{i}"),
-            F.count_if(stored.isNotNull() & recomputed.isNull()).alias(f"_b{i}"),
-        ]
-    rows = F.array(*[F.struct(F.lit(name).alias("coluna"), F.col(f"_n{i}").cast("long").alias("nulos"),
-                              F.col(f"_d{i}").cast("long").alias("divergentes"),
-                              F.col(f"_b{i}").cast("long").alias("sem_base"))
-                     for i, (name, *_rest) in enumerate(checks)])
-    return df.agg(*aggs).select(F.inline(rows))
+    """Stored ratio and total against the values recomputed from income, wage and population.
+
+    Per column: ``nulos`` (stored null), ``divergentes`` (both present and
+    apart by more than 0.015 for the ratio, or by more than 1e-9 of the
+    recomputed magnitude for the total) and ``sem_base`` (stored present but
+    nothing to recompute from).  One pass over the rows.
+    """
+    audits = [
+        (S.RATIO, derived_ratio(), lambda s, r: F.abs(s - r) > 0.015),
+        (S.TOTAL, derived_total(), lambda s, r: F.abs(s - r) > 1e-9 * F.abs(r)),
+    ]
+    aggs, rows = [], []
+    for i, (name, recomputed, differs) in enumerate(audits):
+        stored = F.col(name)
+        both = stored.isNotNull() & recomputed.isNotNull()
+        aggs += [F.count_if(stored.isNull()).alias(f"_n{i}"),
+                 F.count_if(both & F.coalesce(differs(stored, recomputed), F.lit(False))).alias(f"_d{i}"),
+                 F.count_if(stored.isNotNull() & recomputed.isNull()).alias(f"_b{i}")]
+        rows.append(F.struct(F.lit(name).alias("coluna"), F.col(f"_n{i}").cast("long").alias("nulos"),
+                             F.col(f"_d{i}").cast("long").alias("divergentes"),
+                             F.col(f"_b{i}").cast("long").alias("sem_base")))
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def panel_gap_report(panel: DataFrame) -> DataFrame:

@@ -100,3 +100,28 @@ def test_end_to_end_rerun_gives_same_rows(spark, data_root, scratch):
     assert spark.read.parquet(f"{scratch}/e2e/panel").count() == table_rows
     report, _ = C.file_checks(lines)
     assert table_rows == report.agg(F.sum("rows_written")).first()[0]
+
+
+def test_etl_clean_file_round_trip_and_refusal(spark, scratch):
+    from panel_analytics.plans.etl_files import ValidationError, etl_clean
+    src = f"{scratch}/raw"
+    # A made-up raw file with padded, mixed-case names and stale derived columns.
+    names = [" Ano ", "UF", "Regiao", "RENDA_MEDIA", "populacao", "salario_minimo",
+             "renda_em_sal_min", "renda_total_estimada"]
+    spark.createDataFrame([(2020, "AA", "G1", 100.0, 10, 800, 9.0, 1.0),
+                           (2021, "AA", "G1", 200.0, 10, 1000, 9.0, 1.0)]).toDF(*names) \
+        .coalesce(1).write.option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
+        .option("ignoreTrailingWhiteSpace", "false").csv(src)
+    out = etl_clean(spark, src, f"{scratch}/clean").orderBy("ano").collect()
+    assert [(r["ano"], float(r["renda_em_sal_min"]), float(r["renda_total_estimada"])) for r in out] == \
+        [(2020, 0.12, 1000.0), (2021, 0.2, 2000.0)]
+    bad = f"{scratch}/bad"
+    spark.createDataFrame([(2009, "AA", "G1", -1.0, 10, 800)],
+                          "ano int, uf string, regiao string, renda_media double, populacao long, salario_minimo int") \
+        .write.option("header", "true").csv(bad)
+    with pytest.raises(ValidationError) as err:
+        etl_clean(spark, bad, f"{scratch}/never")
+    assert "period_range" in str(err.value) and "renda_media_positive" in str(err.value)
+    assert not os.path.exists(f"{scratch}/never")
+    with pytest.raises(ValueError):
+        etl_clean(spark, src, src)
