@@ -34,8 +34,16 @@ def in_period_range(c: str | Column = S.PERIOD, lo: int = S.PERIOD_MIN,
 
 def is_valid_row(period: str = S.PERIOD, amount: str = S.AMOUNT,
                  weight: str = S.WEIGHT) -> Column:
-    """The clean-up rule for panel rows: year in range, income and population positive."""
-    return in_period_range(period) & is_positive(amount) & is_positive(weight)
+    """The clean-up rule for panel rows: year in range, income and population positive.
+
+    Written as plain comparisons so Spark pushes them into the Parquet scan
+    (row groups and year partitions outside the range are skipped).  A null
+    makes the predicate null, which a filter treats as false; NaN passes
+    ``> 0`` in Spark and is excluded explicitly.
+    """
+    a, w = col(amount), col(weight)
+    return (col(period).between(S.PERIOD_MIN, S.PERIOD_MAX) & (a > 0) & ~F.isnan(a)
+            & (w > 0) & ~F.isnan(w))
 
 
 def mean(c: str | Column) -> Column:
