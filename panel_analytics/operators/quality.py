@@ -205,11 +205,14 @@ def derived_column_audit(df: DataFrame) -> DataFrame:
 
 
 def panel_gap_report(panel: DataFrame) -> DataFrame:
-    """Areas that skip years between their first and last valid year, with the missing years."""
-    years = panel.select("cod_area", S.PERIOD).distinct()
-    per_area = years.groupBy("cod_area").agg(
+    """Areas that skip years between their first and last valid year, with the missing years.
+
+    One aggregate per area: the set of its years is collected map-side and is
+    bounded by the calendar (at most 91 years), however many rows an area has.
+    """
+    per_area = panel.groupBy("cod_area").agg(
         F.min(S.PERIOD).alias("primeiro_ano"), F.max(S.PERIOD).alias("ultimo_ano"),
-        F.collect_list(S.PERIOD).alias("_anos"))
+        F.collect_set(S.PERIOD).alias("_anos"))
     missing = F.array_sort(F.array_except(
         F.sequence(F.col("primeiro_ano"), F.col("ultimo_ano")), F.col("_anos")))
     return (per_area.select("cod_area", "primeiro_ano", "ultimo_ano", missing.alias("anos_faltando"))

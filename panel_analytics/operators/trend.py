@@ -35,10 +35,10 @@ def between_state_dispersion(panel: DataFrame) -> DataFrame:
             .orderBy(S.PERIOD))
 
 
-def _trend_fit(panel: DataFrame) -> DataFrame:
-    points = mean_by_entity_period(panel).select(
-        S.ENTITY, F.col(S.PERIOD).cast("double").alias("x"), F.col(S.AMOUNT).alias("y"))
-    return points.groupBy(S.ENTITY).agg(
+def _trend_fit(panel: DataFrame, key: str = S.ENTITY) -> DataFrame:
+    means = panel.groupBy(key, S.PERIOD).agg(mean(S.AMOUNT).alias(S.AMOUNT))
+    points = means.select(key, F.col(S.PERIOD).cast("double").alias("x"), F.col(S.AMOUNT).alias("y"))
+    return points.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_anos"),
         F.regr_slope("y", "x").alias("slope"),
         F.avg("x").alias("x_mean"),
@@ -52,6 +52,12 @@ def state_trend_slope(panel: DataFrame) -> DataFrame:
                       F.when(F.col("n_anos") >= 2, F.col("slope")).alias("tendencia"))
 
 
+def region_trend_slope(panel: DataFrame) -> DataFrame:
+    """Least-squares slope of each region's yearly mean income (income per year)."""
+    fit = _trend_fit(panel, S.GROUP)
+    return fit.select(S.GROUP, "n_anos", F.when(F.col("n_anos") >= 2, F.col("slope")).alias("tendencia"))
+
+
 def income_forecast_next_year(panel: DataFrame) -> DataFrame:
     """Each state's trend line extended to the year after the panel's latest year."""
     target = latest_period_value(panel) + 1
@@ -83,3 +89,7 @@ STATE_TREND_SLOPE_SQL = _FIT + (
 INCOME_FORECAST_NEXT_YEAR_SQL = _FIT + (
     "SELECT uf, ((SELECT max(ano) FROM panel) + 1)::INT AS ano, "
     "CASE WHEN n_anos >= 2 THEN ym + slope * ((SELECT max(ano) FROM panel) + 1 - xm) END AS previsao FROM f")
+REGION_TREND_SLOPE_SQL = PANEL + (
+    ", m AS (SELECT regiao, ano::DOUBLE AS x, avg(renda_media) AS y FROM panel GROUP BY regiao, ano) "
+    "SELECT regiao, count(*) AS n_anos, CASE WHEN count(*) >= 2 THEN regr_slope(y, x) END AS tendencia "
+    "FROM m GROUP BY regiao")

@@ -249,3 +249,11 @@ def derive_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.state_trajectory_clusters(panel(spark, data_dir))
+
+
+def region_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.region_trend_slope(panel(spark, data_dir))
+
+
+def weighted_growth_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.weighted_growth_latest(panel(spark, data_dir))

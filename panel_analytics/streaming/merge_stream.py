@@ -11,6 +11,9 @@ or skipped.  ``compact`` folds everything into a new keyed table.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +58,7 @@ def compact(base: DataFrame, out_dir: str) -> DataFrame:
     """Write the current panel as one table (a new folder per compaction) and return it."""
     spark = base.sparkSession
     current = current_from_changes(base, out_dir)
-    stamp = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyyMMddHHmmssSSS")).first()[0]
-    path = f"{out_dir}/current/compacted_at={stamp}"
+    path = f"{out_dir}/current/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     current.write.parquet(path)
     return spark.read.parquet(path)
 
