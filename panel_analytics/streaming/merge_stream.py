@@ -37,19 +37,16 @@ def changes_writer(out_dir: str):
 def current_from_changes(base: DataFrame, out_dir: str) -> DataFrame:
     """The current panel: base rows merged with every stored batch of changes."""
     spark = base.sparkSession
-    versions = base_versions(base)
-    try:
-        changes = spark.read.parquet(f"{out_dir}/changes").drop("batch_id")
-        versions = versions.unionByName(changes)
-    except Exception as err:  # no batch has been stored yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-    won = winning_versions(versions)
+    changes = spark.read.parquet(f"{out_dir}/changes").drop("batch_id")
+    won = winning_versions(base_versions(base).unionByName(changes))
     return won.where(~F.col("_delete")).select(*OUTPUT_COLUMNS)
 
 
 def stream_merge(base: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
     """Merge every available event batch into the panel; returns the compacted current panel."""
+    # An empty batch before the first one, so the change log always has a schema.
+    empty = events.sparkSession.createDataFrame([], events.schema)
+    changes_writer(out_dir)(empty, -1)
     run_until_caught_up(events.writeStream.foreachBatch(changes_writer(out_dir)), f"{out_dir}/checkpoint")
     return compact(base, out_dir)
 

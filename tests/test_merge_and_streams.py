@@ -129,3 +129,11 @@ def test_streaming_aggregates_equal_batch_after_restarts(spark, data_root, scrat
     assert_rows_close(quarantine.collect(), Q.quarantine_invalid_rows(rows).collect())
     clean = spark.read.parquet(f"{scratch}/q/clean")
     assert clean.count() + quarantine.count() == n
+
+
+def test_stream_merge_with_no_events_is_the_base(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.001")
+    base, events = area_income(spark, d), area_income_updates(spark, d)
+    os.makedirs(f"{scratch}/empty")
+    got = stream_merge_income_updates_from(spark, base, f"{scratch}/empty", f"{scratch}/out")
+    assert_rows_close(got.collect(), current_panel(base, events.limit(0)).collect())
