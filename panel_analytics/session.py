@@ -17,8 +17,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "panel-analytics",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with adaptive execution on, UTC time and no web UI."""
+                  shuffle_partitions: int = 8, conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with adaptive execution on, UTC time and no web UI.
+
+    On a cluster, pass the master of the cluster and size
+    ``shuffle_partitions`` so one shuffle partition holds about 100-200 MB of
+    the largest shuffle (adaptive execution merges smaller ones and splits
+    skewed ones at run time).
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -30,8 +36,8 @@ def build_session(master: str = "local[*]", app_name: str = "panel-analytics",
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
