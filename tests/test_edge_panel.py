@@ -129,3 +129,8 @@ def test_equal_weights_make_equal_means(spark):
     df = edge_panel(spark).withColumn("populacao", F.lit(7).cast("long"))
     for _, simple, weighted in rows(A.national_trend(P.valid_panel(df))):
         assert simple == approx(weighted)
+
+
+def test_latest_row_growth_equals_the_full_series(spark, panel):
+    full = G.growth_series(panel).where("ano = 2022").collect()
+    assert sorted(map(tuple, G.latest_row_growth(panel).collect()), key=str) == sorted(map(tuple, full), key=str)

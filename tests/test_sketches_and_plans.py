@@ -94,3 +94,10 @@ def test_growth_series_spreads_a_hot_state(spark):
     pieces = G.balanced_lag(df.select("registro", S.ENTITY, S.PERIOD, S.AMOUNT), [S.ENTITY],
                             [S.PERIOD, S.AMOUNT, "registro"], S.AMOUNT, "_p", partitions=8)
     assert pieces.count() == df.count()
+
+
+def test_latest_row_growth_equals_full_series_on_real_rows(panel):
+    latest = panel.agg(F.max(S.PERIOD)).first()[0]
+    full = G.growth_series(panel).where(F.col(S.PERIOD) == latest)
+    from tests.compare import assert_rows_close
+    assert_rows_close(G.latest_row_growth(panel).collect(), full.collect())
