@@ -1,5 +1,7 @@
 """Approximate results within their error bounds; plan shape of the key operators."""
 
+import contextlib
+import io
 import os
 from bisect import bisect_left, bisect_right
 
@@ -62,7 +64,10 @@ def test_clusters_group_equal_shapes(spark):
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_no_python_in_plans(panel):
@@ -73,8 +78,8 @@ def test_no_python_in_plans(panel):
 
 
 def test_latest_year_filter_reaches_the_scan(panel):
-    plan = P.latest_slice(panel)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "ScalarSubquery" in plan
+    plan = _plan(P.latest_slice(panel))
+    assert "EqualTo(ano,ScalarSubquery" in plan and "GreaterThanOrEqual(ano,2010)" in plan
 
 
 def test_growth_series_spreads_a_hot_state(spark):
