@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
 from panel_analytics.functions.expressions import is_valid_row
-from panel_analytics.functions.reference_sql import PANEL
+from panel_analytics.functions.duckdb_statements import PANEL
 
 
 def valid_panel(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
-from panel_analytics.functions.reference_sql import PANEL
+from panel_analytics.functions.duckdb_statements import PANEL
 from panel_analytics.functions.expressions import (
     derived_ratio,
     derived_total,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
 from panel_analytics.functions.expressions import mean
-from panel_analytics.functions.reference_sql import PANEL
+from panel_analytics.functions.duckdb_statements import PANEL
 from panel_analytics.operators.aggregates import mean_by_entity_period
 from panel_analytics.operators.panel import latest_period_value
 

@@ -8,7 +8,7 @@ from panel_analytics.operators import csv_files as C
 from panel_analytics.plans.delivery_jobs import clean_delivered_files
 from panel_analytics.sources.tables import raw_csv_lines
 
-from tests import csv_reference as ref
+from tests import csv_rules as ref
 
 # Made-up delivered files covering the odd cases: CRLF, padded and mixed-case
 # names, a duplicate name, a missing region column, reordered and extra
