@@ -7,13 +7,15 @@ states that tie, never a whole group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
 from panel_analytics.functions.expressions import mean, round2, sorted_join
 from panel_analytics.functions.duckdb_statements import PANEL
-from panel_analytics.operators.panel import latest_slice
+from panel_analytics.operators.panel import latest_period_value, latest_slice
 
 
 def kpi_summary(panel: DataFrame) -> DataFrame:
@@ -72,27 +74,32 @@ def overview_kpis(panel: DataFrame) -> DataFrame:
     return partials.agg(*_cards(best_max, best_min))
 
 
-def measures_by(panel: DataFrame, by: str = S.GROUP, where: Column | None = None) -> DataFrame:
-    """The overview measures per value of ``by``, each using its own latest year.
+def measures_by(panel: DataFrame, by: str | Sequence[str] = S.GROUP, where: Column | None = None) -> DataFrame:
+    """The overview measures per value of ``by``, each group using its own latest year.
 
     This is what a dashboard slicer shows: a region that stopped reporting
-    earlier is measured on its own last year.  A null ``by`` value is a group.
-    ``where`` is an optional slicer predicate applied before anything else.
+    earlier is measured on its own last year.  Null ``by`` values form a
+    group.  ``where`` is an optional slicer predicate applied first.  With no
+    ``by`` columns the result is one row for the whole panel.
     """
+    keys = [by] if isinstance(by, str) else list(by)
     if where is not None:
         panel = panel.where(where)
-    partials = _state_partials(panel, [by, S.PERIOD, S.ENTITY])
-    per_group = Window.partitionBy(by)
+    if not keys:
+        cards = overview_kpis(panel)
+        return cards.select(latest_period_value(panel).cast("int").alias("ultimo_ano"), "*")
+    partials = _state_partials(panel, [*keys, S.PERIOD, S.ENTITY])
+    per_group = Window.partitionBy(*keys)
     latest = (partials.withColumn("_last", F.max(S.PERIOD).over(per_group))
               .where(F.col(S.PERIOD) == F.col("_last")))
     m = F.col("_s") / F.col("_n")
     named_m = F.when(F.col(S.ENTITY).isNotNull(), m)
     ranked = (latest.withColumn("_hi", F.max(named_m).over(per_group))
               .withColumn("_lo", F.min(named_m).over(per_group)))
-    return (ranked.groupBy(by)
+    return (ranked.groupBy(*keys)
             .agg(F.max(S.PERIOD).cast("int").alias("ultimo_ano"),
                  *_cards(F.col("_hi"), F.col("_lo")))
-            .orderBy(F.col(by).asc_nulls_last()))
+            .orderBy(*[F.col(k).asc_nulls_last() for k in keys]))
 
 
 # DuckDB statements of the same results, used by the tests.

@@ -134,3 +134,12 @@ def test_equal_weights_make_equal_means(spark):
 def test_latest_row_growth_equals_the_full_series(spark, panel):
     full = G.growth_series(panel).where("ano = 2022").collect()
     assert sorted(map(tuple, G.latest_row_growth(panel).collect()), key=str) == sorted(map(tuple, full), key=str)
+
+
+def test_measures_by_nothing_and_by_two_columns(panel):
+    whole = rows(M.measures_by(panel, by=[]))
+    assert whole[0][0] == 2022 and whole[0][1] == approx(218.0) and whole[0][3:] == ("AA, BB", "CC")
+    by_two = {r[:2]: r[2] for r in rows(M.measures_by(panel, by=["regiao", "uf"]))}
+    assert by_two[("G3", "EE")] == 2021 and by_two[("G1", "BB")] == 2022
+    sliced = rows(M.measures_by(panel, where=F.col("uf") != "DD"))
+    assert {r[0]: r[4] for r in sliced}["G2"] == "CC"
