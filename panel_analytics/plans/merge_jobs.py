@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panel_analytics.operators.merge import KEY, current_panel
 from panel_analytics.session import new_run_dir
+from panel_analytics.sources import sinks
 from panel_analytics.sources.tables import area_income, area_income_updates
 
-# Buckets of the stored current panel; joins and merges on the key read
-# co-located buckets instead of shuffling the table again.
-CURRENT_BUCKETS = 16
+def write_current(current: DataFrame, run_dir: str, name: str = "current_panel",
+                  buckets: int | None = None) -> DataFrame:
+    """Store the current panel as a table bucketed and sorted by (cod_area, ano); returns it.
 
-
-def write_current(current: DataFrame, run_dir: str, name: str = "current_panel") -> DataFrame:
-    """Store the current panel as a table bucketed and sorted by (cod_area, ano); returns it."""
+    Later joins on the key read co-located buckets instead of shuffling the
+    table again.  ``buckets`` defaults to the session's shuffle partitions,
+    so it grows with the cluster the job is sized for.
+    """
     spark = current.sparkSession
-    db = "panel_" + run_dir.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{run_dir}'")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    db = sinks.run_database(spark, run_dir, "panel_" + run_dir.rstrip("/").rsplit("/", 1)[-1].replace("-", "_"))
     table = f"{db}.{name}"
-    (current.write.bucketBy(CURRENT_BUCKETS, *KEY).sortBy(*KEY)
-     .format("parquet").saveAsTable(table))
+    current.write.bucketBy(n, *KEY).sortBy(*KEY).format("parquet").saveAsTable(table)
     return spark.table(table)
 
 

@@ -23,7 +23,7 @@ from panel_analytics.streaming.common import (
 )
 
 
-def _sums(keys: list[str]):
+def _sums():
     a = F.col(S.AMOUNT).cast("double")
     w = F.col(S.WEIGHT).cast("double")
     return [F.count(F.lit(1)).alias("_n"), F.sum(a).alias("_s"), F.sum(a * w).alias("_aw"),
@@ -32,7 +32,7 @@ def _sums(keys: list[str]):
 
 def national_trend_state(rows: DataFrame) -> DataFrame:
     """Running per-year sums of the valid rows of a stream (or a batch)."""
-    return valid_panel(rows).groupBy(S.PERIOD).agg(*_sums([S.PERIOD]))
+    return valid_panel(rows).groupBy(S.PERIOD).agg(*_sums())
 
 
 def national_trend_from_state(state: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def state_year_from_state(state: DataFrame) -> DataFrame:
 
 
 def overview_state(rows: DataFrame) -> DataFrame:
-    return valid_panel(rows).groupBy(S.PERIOD, S.ENTITY).agg(*_sums([S.PERIOD, S.ENTITY]))
+    return valid_panel(rows).groupBy(S.PERIOD, S.ENTITY).agg(*_sums())
 
 
 def overview_from_state(state: DataFrame) -> DataFrame:
