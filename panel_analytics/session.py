@@ -16,18 +16,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "panel-analytics",
+def build_session(master: str | None = "local[*]", app_name: str = "panel-analytics",
                   shuffle_partitions: int = 8, conf: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on, UTC time and no web UI.
 
     On a cluster, pass the master of the cluster and size
     ``shuffle_partitions`` so one shuffle partition holds about 100-200 MB of
     the largest shuffle (adaptive execution merges smaller ones and splits
-    skewed ones at run time).
+    skewed ones at run time).  ``master=None`` keeps the master given by
+    ``spark-submit`` (or Spark's default).
     """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
