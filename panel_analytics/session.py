@@ -17,21 +17,20 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "panel-analytics",
-                  shuffle_partitions: int = 8, conf: dict[str, str] | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on, UTC time and no web UI.
 
-    On a cluster, pass the master of the cluster and size
-    ``shuffle_partitions`` so one shuffle partition holds about 100-200 MB of
-    the largest shuffle (adaptive execution merges smaller ones and splits
-    skewed ones at run time).  ``master=None`` keeps the master given by
-    ``spark-submit`` (or Spark's default).
+    ``shuffle_partitions`` left as None keeps the submitted or default
+    setting; on a cluster size it so one shuffle partition holds about
+    100-200 MB of the largest shuffle (adaptive execution merges smaller ones
+    and splits skewed ones at run time).  ``master=None`` keeps the master
+    given by ``spark-submit`` (or Spark's default).
     """
     builder = SparkSession.builder
     if master:
         builder = builder.master(master)
     builder = (
         builder.appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -39,6 +38,8 @@ def build_session(master: str | None = "local[*]", app_name: str = "panel-analyt
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
