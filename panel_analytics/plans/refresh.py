@@ -20,7 +20,7 @@ from panel_analytics import schema as S
 from panel_analytics.operators import csv_files as C
 from panel_analytics.operators.aggregates import national_trend
 from panel_analytics.plans.sql_analysis import sql_analyses
-from panel_analytics.session import new_run_dir
+from panel_analytics.session import claim_folder, new_run_dir
 from panel_analytics.sources.tables import raw_csv_lines
 
 PANEL_COLUMNS = [S.PERIOD, S.ENTITY, S.GROUP, S.AMOUNT, S.WEIGHT, S.BASELINE]
@@ -29,6 +29,7 @@ PANEL_COLUMNS = [S.PERIOD, S.ENTITY, S.GROUP, S.AMOUNT, S.WEIGHT, S.BASELINE]
 def refresh_from_deliveries(lines: DataFrame, out_dir: str) -> DataFrame:
     """Run the flow over delivered lines into ``out_dir``; returns the national trend."""
     spark = lines.sparkSession
+    claim_folder(spark, out_dir, "end_to_end_refresh")
     report, prepared = C.file_checks(lines)
     report.write.mode("overwrite").parquet(f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")

@@ -80,3 +80,35 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a stored table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+OWNER_MARKER = "_PANEL_ANALYTICS_OWNER"
+
+
+def claim_folder(spark: SparkSession, path: str, owner: str) -> None:
+    """Make ``path`` a working folder of job ``owner``, or confirm it already is one.
+
+    A job that rewrites its own step or batch folders inside ``path`` (to
+    restart without doubling rows) first claims the folder: a missing folder
+    is created with an owner marker; an existing one is accepted only when it
+    carries the same owner's marker.  Any other existing folder is refused,
+    so a job never replaces files it did not write.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(conf)
+    marker = jvm.org.apache.hadoop.fs.Path(folder, OWNER_MARKER)
+    if not fs.exists(folder):
+        fs.mkdirs(folder)
+        out = fs.create(marker, False)
+        out.write(bytearray(owner.encode("utf-8")))
+        out.close()
+        return
+    if fs.exists(marker):
+        stream = fs.open(marker)
+        found = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        if found == owner:
+            return
+    raise ValueError(f"{path} exists and was not created by the {owner} job; choose a new folder")

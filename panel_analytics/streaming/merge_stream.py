@@ -24,6 +24,7 @@ from panel_analytics.operators.merge import (
     event_versions,
     winning_versions,
 )
+from panel_analytics.session import claim_folder
 from panel_analytics.streaming.common import read_table_stream, run_until_caught_up
 
 
@@ -44,6 +45,7 @@ def current_from_changes(base: DataFrame, out_dir: str) -> DataFrame:
 
 def stream_merge(base: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
     """Merge every available event batch into the panel; returns the compacted current panel."""
+    claim_folder(events.sparkSession, out_dir, "stream_merge")
     # An empty batch before the first one, so the change log always has a schema.
     empty = events.sparkSession.createDataFrame([], events.schema)
     changes_writer(out_dir)(empty, -1)

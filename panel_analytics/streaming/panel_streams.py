@@ -15,6 +15,7 @@ from panel_analytics import schema as S
 from panel_analytics.functions.expressions import sorted_join
 from panel_analytics.operators.panel import valid_panel
 from panel_analytics.operators.quality import split_quarantine
+from panel_analytics.session import claim_folder
 from panel_analytics.streaming.common import (
     area_income_stream,
     latest_snapshot,
@@ -72,6 +73,7 @@ def overview_from_state(state: DataFrame) -> DataFrame:
 def run_aggregate_stream(rows: DataFrame, state_fn, finish_fn, out_dir: str) -> DataFrame:
     """Keep ``state_fn(rows)`` in the state store, publish ``finish_fn(state)`` after every batch."""
     spark = rows.sparkSession
+    claim_folder(spark, out_dir, "aggregate_stream")
     writer = (state_fn(rows).writeStream.outputMode("complete")
               .foreachBatch(snapshot_writer(f"{out_dir}/snapshots", finish_fn)))
     run_until_caught_up(writer, f"{out_dir}/checkpoint")
@@ -85,6 +87,7 @@ def stream_quarantine(rows: DataFrame, out_dir: str) -> DataFrame:
     written exactly once to exactly one of them, across restarts.
     """
     spark = rows.sparkSession
+    claim_folder(spark, out_dir, "quarantine_stream")
     clean, quarantined = split_quarantine(rows)
     for name, df in [("clean", clean), ("quarantine", quarantined)]:
         writer = df.writeStream.format("parquet").option("path", f"{out_dir}/{name}")

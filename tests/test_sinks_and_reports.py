@@ -125,3 +125,14 @@ def test_etl_clean_file_round_trip_and_refusal(spark, scratch):
     assert not os.path.exists(f"{scratch}/never")
     with pytest.raises(ValueError):
         etl_clean(spark, src, src)
+
+
+def test_restartable_jobs_refuse_foreign_folders(spark, scratch):
+    from panel_analytics.session import claim_folder
+    claim_folder(spark, f"{scratch}/mine", "some_job")
+    claim_folder(spark, f"{scratch}/mine", "some_job")  # a restart is accepted
+    with pytest.raises(ValueError):
+        claim_folder(spark, f"{scratch}/mine", "other_job")
+    os.makedirs(f"{scratch}/foreign")
+    with pytest.raises(ValueError):
+        claim_folder(spark, f"{scratch}/foreign", "some_job")
