@@ -24,11 +24,12 @@ def balanced_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     ``order`` columns sort ascending with nulls last; rows equal in the whole
     order have no defined relative order, as with a plain window.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c).asc_nulls_last() for c in order]
-    pieces = (df.repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys], *order_cols)
-              .withColumn("__lag_piece", F.spark_partition_id()))
+    range_cols = [*[F.col(k).asc_nulls_last() for k in keys], *order_cols]
+    # Without a fixed count, adaptive execution sizes the pieces to the data;
+    # merged pieces are adjacent ranges, so piece ids stay in sort order.
+    ranged = df.repartitionByRange(partitions, *range_cols) if partitions else df.repartitionByRange(*range_cols)
+    pieces = ranged.withColumn("__lag_piece", F.spark_partition_id())
 
     in_piece = Window.partitionBy(*keys, "__lag_piece").orderBy(*order_cols)
     lagged = (pieces.withColumn(out, F.lag(value).over(in_piece))

@@ -1,9 +1,11 @@
 """Report pipelines: the SQL script's analyses, the exploration results and the dashboard data.
 
-Each pipeline materialises the clean panel once (Parquet partitioned by
-year, so latest-year results read one partition), computes every result
-from that snapshot, writes each result as its own Parquet table and returns
-one row per result with its row count, read back from what was written.
+Each pipeline reads the latest year once (a single integer) and pins the
+panel to it with ``ano <= L``: every result then sees the same latest year,
+even if newer rows land while the report runs, without copying the table
+(the predicate prunes partitions of a year-partitioned table).  Each result
+is written as its own Parquet table, and one row per result with its row
+count is returned, read back from what was written.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
 from panel_analytics.operators import aggregates as A
@@ -24,10 +27,12 @@ from panel_analytics.session import new_run_dir
 from panel_analytics.sources.tables import area_income
 
 
-def snapshot_panel(panel: DataFrame, path: str) -> DataFrame:
-    """Write the panel partitioned by year and read it back: one consistent input for many results."""
-    panel.write.partitionBy(S.PERIOD).parquet(path)
-    return panel.sparkSession.read.parquet(path)
+def pin_latest_year(panel: DataFrame) -> DataFrame:
+    """The panel restricted to years up to its current latest year, fixed as a literal."""
+    latest = P.latest_period(panel).first()[0]
+    if latest is None:
+        return panel
+    return panel.where(F.col(S.PERIOD) <= F.lit(latest))
 
 
 def write_results(results: dict[str, DataFrame], out_dir: str, label: str) -> DataFrame:
@@ -61,7 +66,7 @@ def run_sql_analysis(panel: DataFrame, out_dir: str) -> DataFrame:
 
 def sql_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "sql_analysis_report")
-    panel = snapshot_panel(P.valid_panel(area_income(spark, data_dir)), f"{out}/panel")
+    panel = pin_latest_year(P.valid_panel(area_income(spark, data_dir)))
     return run_sql_analysis(panel, f"{out}/results")
 
 
@@ -89,12 +94,12 @@ DASHBOARD_RESULTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 def _report(spark: SparkSession, data_dir: str, job: str,
             results: dict[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
     out = new_run_dir(spark, job)
-    panel = snapshot_panel(P.valid_panel(area_income(spark, data_dir)), f"{out}/panel")
+    panel = pin_latest_year(P.valid_panel(area_income(spark, data_dir)))
     return write_results({n: f(panel) for n, f in results.items()}, f"{out}/results", "resultado")
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exploration results, all from one panel snapshot and so one latest year."""
+    """The exploration results, all pinned to one latest year."""
     return _report(spark, data_dir, "eda_report", EDA_RESULTS)
 
 
