@@ -114,29 +114,40 @@ def quarantine_reasons() -> Column:
                     lambda x: x.isNotNull())
 
 
-def split_quarantine(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (clean, quarantined); each input row lands in exactly one.
+CLEAN, QUARANTINE = "limpo", "quarentena"
+
+
+def route_rows(df: DataFrame) -> DataFrame:
+    """Tag every row with its destination in one pass.
 
-    Clean rows get the ratio and total recomputed; quarantined rows keep their
-    values as stored and carry ``motivos``, the names of the failed rules.
+    ``destino`` is 'limpo' for rows passing the clean-up rules, whose ratio
+    and total are recomputed, and 'quarentena' for the others, which keep
+    their values as stored and list the failed rules in ``motivos``.
     """
     tagged = df.withColumn("motivos", quarantine_reasons())
-    clean = (tagged.where(F.size("motivos") == 0).drop("motivos")
-             .withColumn(S.RATIO, derived_ratio()).withColumn(S.TOTAL, derived_total()))
-    quarantined = tagged.where(F.size("motivos") > 0)
+    clean = F.size("motivos") == 0
+    return (tagged
+            .withColumn(S.RATIO, F.when(clean, derived_ratio()).otherwise(F.col(S.RATIO)))
+            .withColumn(S.TOTAL, F.when(clean, derived_total()).otherwise(F.col(S.TOTAL)))
+            .withColumn("destino", F.when(clean, CLEAN).otherwise(QUARANTINE)))
+
+
+def split_quarantine(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantined) views of :func:`route_rows`; each input row lands in exactly one."""
+    routed = route_rows(df)
+    clean = routed.where(F.col("destino") == CLEAN).drop("motivos", "destino")
+    quarantined = routed.where(F.col("destino") == QUARANTINE).drop("destino")
     return clean, quarantined
 
 
 def write_quarantine(df: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``clean/`` and ``quarantine/`` tables under ``out_dir``; returns the quarantine as stored.
+    """Write clean and quarantined rows in one pass; returns the quarantine as stored.
 
-    Both tables come from one tagged pass; every input row lands in exactly
-    one of them.
+    The rows are written once, partitioned by ``destino``: ``out_dir/destino=limpo``
+    is the clean table and ``out_dir/destino=quarentena`` the quarantine table.
     """
-    clean, quarantined = split_quarantine(df)
-    clean.write.parquet(f"{out_dir}/clean")
-    quarantined.write.parquet(f"{out_dir}/quarantine")
-    stored = df.sparkSession.read.parquet(f"{out_dir}/quarantine")
+    route_rows(df).write.partitionBy("destino").parquet(out_dir)
+    stored = df.sparkSession.read.parquet(f"{out_dir}/destino={QUARANTINE}")
     return stored.select("registro", S.PERIOD, S.ENTITY, S.AMOUNT, S.WEIGHT, "motivos")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panel_analytics import schema as S
 from panel_analytics.functions.expressions import sorted_join
 from panel_analytics.operators.panel import valid_panel
-from panel_analytics.operators.quality import split_quarantine
+from panel_analytics.operators.quality import QUARANTINE, route_rows
 from panel_analytics.session import claim_folder
 from panel_analytics.streaming.common import (
     area_income_stream,
@@ -81,19 +81,20 @@ def run_aggregate_stream(rows: DataFrame, state_fn, finish_fn, out_dir: str) ->
 
 
 def stream_quarantine(rows: DataFrame, out_dir: str) -> DataFrame:
-    """Route every arriving row to ``clean/`` (derived columns recomputed) or ``quarantine/`` with reasons.
+    """Route every arriving row to the clean table or to quarantine with its reasons.
 
-    Two append-only file sinks, each with its own checkpoint, so each row is
-    written exactly once to exactly one of them, across restarts.
+    One append-only file sink partitioned by ``destino`` (``limpo`` with the
+    derived columns recomputed, ``quarentena`` with ``motivos``): the file
+    sink's log and the checkpoint make each row land exactly once, in exactly
+    one of the two, across restarts.
     """
     spark = rows.sparkSession
     claim_folder(spark, out_dir, "quarantine_stream")
-    clean, quarantined = split_quarantine(rows)
-    for name, df in [("clean", clean), ("quarantine", quarantined)]:
-        writer = df.writeStream.format("parquet").option("path", f"{out_dir}/{name}")
-        run_until_caught_up(writer, f"{out_dir}/checkpoint_{name}")
-    return spark.read.parquet(f"{out_dir}/quarantine").select(
-        "registro", S.PERIOD, S.ENTITY, S.AMOUNT, S.WEIGHT, "motivos")
+    writer = (route_rows(rows).writeStream.format("parquet").partitionBy("destino")
+              .option("path", f"{out_dir}/rows"))
+    run_until_caught_up(writer, f"{out_dir}/checkpoint")
+    stored = spark.read.parquet(f"{out_dir}/rows").where(F.col("destino") == QUARANTINE)
+    return stored.select("registro", S.PERIOD, S.ENTITY, S.AMOUNT, S.WEIGHT, "motivos")
 
 
 def streaming_national_trend_from(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,

@@ -127,8 +127,9 @@ def test_streaming_aggregates_equal_batch_after_restarts(spark, data_root, scrat
     batch_means = A.mean_by_entity_period(panel).select(S.ENTITY, S.PERIOD, "linhas", S.AMOUNT)
     assert_rows_close(means.collect(), batch_means.collect())
     assert_rows_close(quarantine.collect(), Q.quarantine_invalid_rows(rows).collect())
-    clean = spark.read.parquet(f"{scratch}/q/clean")
-    assert clean.count() + quarantine.count() == n
+    stored = spark.read.parquet(f"{scratch}/q/rows")
+    assert stored.count() == n
+    assert stored.where("destino = 'limpo'").count() + quarantine.count() == n
 
 
 def test_stream_merge_with_no_events_is_the_base(spark, data_root, scratch):

@@ -136,3 +136,16 @@ def test_restartable_jobs_refuse_foreign_folders(spark, scratch):
     os.makedirs(f"{scratch}/foreign")
     with pytest.raises(ValueError):
         claim_folder(spark, f"{scratch}/foreign", "some_job")
+
+
+def test_quarantine_writes_every_row_once(spark, odd, scratch):
+    from panel_analytics.operators import quality as Q
+    rows = area_income(spark, odd)
+    quarantined = Q.write_quarantine(rows, f"{scratch}/q")
+    clean = spark.read.parquet(f"{scratch}/q/destino=limpo")
+    assert clean.count() + quarantined.count() == rows.count()
+    assert clean.count() == P.valid_panel(rows).count()
+    recomputed = clean.where(F.col("salario_minimo") > 0).select(
+        (F.abs(F.col("renda_em_sal_min") - F.rint(F.col("renda_media") / F.col("salario_minimo") * 100) / 100)
+         > 1e-9).alias("off")).where("off").count()
+    assert recomputed == 0
