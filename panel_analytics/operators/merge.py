@@ -47,3 +47,17 @@ def current_panel(base: DataFrame, updates: DataFrame) -> DataFrame:
     """The current version of every key; keys whose winner is a delete are absent."""
     won = winning_versions(base_versions(base).unionByName(event_versions(updates)))
     return won.where(~F.col("_delete")).select(*OUTPUT_COLUMNS)
+
+
+# DuckDB statement of the same result, used by the tests.
+CURRENT_PANEL_SQL = (
+    "WITH v AS ("
+    "SELECT cod_area, ano, uf, regiao, renda_media, populacao, salario_minimo, recebido_em, "
+    "'base' AS origem, registro AS versao, false AS apagado, 0 AS fonte FROM area_income WHERE ano IS NOT NULL "
+    "UNION ALL "
+    "SELECT cod_area, ano, uf, regiao, renda_media, populacao, salario_minimo, recebido_em, "
+    "'update', evento, operacao = 'delete', 1 FROM area_income_updates WHERE ano IS NOT NULL), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY cod_area, ano "
+    "ORDER BY recebido_em DESC, fonte DESC, versao DESC) AS rn FROM v) "
+    "SELECT cod_area, ano, uf, regiao, renda_media, populacao, salario_minimo, recebido_em, origem, versao "
+    "FROM r WHERE rn = 1 AND NOT apagado")

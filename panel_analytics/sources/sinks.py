@@ -84,3 +84,11 @@ def run_database(spark: SparkSession, run_dir: str, name: str) -> str:
     """Create a database whose managed tables live in ``run_dir``; returns its name."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{run_dir}'")
     return name
+
+
+# DuckDB statement of the rows a CSV round trip of the valid panel returns, used by the tests.
+PANEL_CSV_ROUND_TRIP_SQL = (
+    "WITH panel AS (SELECT * FROM area_income WHERE ano BETWEEN 2010 AND 2100 AND renda_media > 0 "
+    "AND NOT isnan(renda_media) AND populacao > 0) "
+    "SELECT ano, uf, regiao, renda_media, populacao, salario_minimo, renda_em_sal_min, renda_total_estimada "
+    "FROM panel")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
+from panel_analytics.functions.duckdb_statements import PANEL
 from panel_analytics.functions.expressions import sorted_join
 from panel_analytics.operators.panel import valid_panel
 from panel_analytics.operators.quality import QUARANTINE, route_rows
@@ -118,3 +119,8 @@ def streaming_overview_kpis_from(spark: SparkSession, source: str, out_dir: str,
 def streaming_validation_quarantine_from(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
                                          max_files_per_trigger: int | None = None) -> DataFrame:
     return stream_quarantine(area_income_stream(spark, source, file_glob, max_files_per_trigger), out_dir)
+
+
+# DuckDB statement of the state-year result once every row has arrived, used by the tests.
+STATE_YEAR_MEANS_SQL = PANEL + (
+    "SELECT uf, ano, count(*) AS linhas, avg(renda_media) AS renda_media FROM panel GROUP BY uf, ano")
