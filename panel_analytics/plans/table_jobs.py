@@ -104,3 +104,31 @@ def load_income_table_into(df: DataFrame, name: str) -> DataFrame:
 def load_income_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-or-nothing load of every area_income row into a freshly recreated typed table."""
     return load_income_table_into(area_income(spark, data_dir), run_table(spark, "load_income_table"))
+
+
+# DuckDB statements of the same results, used by the tests.
+_RATIO = ("CASE WHEN renda_media IS NOT NULL AND NOT isnan(renda_media) AND salario_minimo IS NOT NULL "
+          "AND salario_minimo <> 0 THEN round_even(renda_media / salario_minimo * 100, 0) / 100 END")
+_TOTAL = ("CASE WHEN renda_media IS NOT NULL AND NOT isnan(renda_media) AND populacao IS NOT NULL "
+          "THEN round_even(renda_media * populacao * 100, 0) / 100 END")
+TABLE_LOAD_SQL = (
+    "WITH panel AS (SELECT * FROM area_income WHERE ano BETWEEN 2010 AND 2100 AND renda_media > 0 "
+    "AND NOT isnan(renda_media) AND populacao > 0), "
+    f"t AS (SELECT *, {_RATIO} AS r, {_TOTAL} AS tt FROM panel WHERE length(uf) <= 2 AND length(regiao) <= 20 "
+    "AND salario_minimo <> 0 AND abs(renda_media) < 1e10) "
+    "SELECT ano, uf, regiao, (round_even(renda_media * 100, 0) / 100)::DECIMAL(12,2) AS renda_media, populacao, "
+    "salario_minimo, r::DECIMAL(10,2) AS renda_em_sal_min, tt::DECIMAL(20,2) AS renda_total_estimada FROM t "
+    "WHERE r IS NOT NULL AND abs(r) < 1e8 AND tt IS NOT NULL AND abs(tt) < 1e18")
+LOAD_INCOME_TABLE_SQL = (
+    f"WITH t AS (SELECT *, {_RATIO} AS r, {_TOTAL} AS tt FROM area_income), "
+    "c AS (SELECT "
+    "count(*) FILTER (WHERE ano IS NULL OR uf IS NULL OR regiao IS NULL OR renda_media IS NULL "
+    "OR isnan(renda_media) OR populacao IS NULL OR salario_minimo IS NULL OR r IS NULL OR tt IS NULL) AS not_null, "
+    "count(*) FILTER (WHERE length(uf) > 2) AS uf_length, "
+    "count(*) FILTER (WHERE length(regiao) > 20) AS regiao_length, "
+    "count(*) FILTER (WHERE NOT isnan(renda_media) AND abs(renda_media) >= 1e10) AS renda_media_fit, "
+    "count(*) FILTER (WHERE abs(r) >= 1e8) AS ratio_fit, "
+    "count(*) FILTER (WHERE abs(tt) >= 1e18) AS total_fit FROM t), "
+    "u AS (UNPIVOT c ON not_null, uf_length, regiao_length, renda_media_fit, ratio_fit, total_fit "
+    "INTO NAME regra VALUE violacoes) "
+    "SELECT regra, violacoes::BIGINT AS violacoes, (SELECT sum(violacoes) FROM u) = 0 AS carregado FROM u")
