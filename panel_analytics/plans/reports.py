@@ -106,3 +106,49 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four overview cards (one row) and the six chart series, each written as a table."""
     return _report(spark, data_dir, "dashboard_refresh", DASHBOARD_RESULTS)
+
+
+# DuckDB statements of the row counts each pipeline reports, used by the tests.
+def _count(label: str, name: str, query: str) -> str:
+    return f"SELECT '{name}' AS {label}, (SELECT count(*) FROM ({query}))::BIGINT AS linhas"
+
+
+def _counts(label: str, parts: list[tuple[str, str]]) -> str:
+    return _ROW_GROWTH + " UNION ALL ".join(_count(label, n, q) for n, q in parts)
+
+
+_ROW_GROWTH = (
+    "WITH panel AS (SELECT * FROM area_income WHERE ano BETWEEN 2010 AND 2100 AND renda_media > 0 "
+    "AND NOT isnan(renda_media) AND populacao > 0), "
+    "latest AS (SELECT * FROM panel WHERE ano = (SELECT max(ano) FROM panel)), "
+    "g AS (SELECT ano, renda_media, lag(renda_media) OVER (PARTITION BY uf ORDER BY ano, renda_media, registro) "
+    "AS prev FROM panel) ")
+_YEARS = "SELECT DISTINCT ano FROM panel"
+_LATEST_STATES = "SELECT DISTINCT uf FROM latest"
+_GROWTH_ROWS = "SELECT 1 FROM g WHERE ano = (SELECT max(ano) FROM panel) AND prev IS NOT NULL AND prev <> 0 LIMIT 10"
+
+SQL_ANALYSIS_REPORT_SQL = _counts("analise", [
+    ("national_trend", _YEARS),
+    ("entity_group_ranking", "SELECT DISTINCT uf, regiao FROM latest"),
+    ("growth_latest", _LATEST_STATES),
+    ("dispersion_by_entity", "SELECT DISTINCT uf FROM panel"),
+    ("mean_by_period_group", "SELECT DISTINCT ano, regiao FROM panel"),
+])
+EDA_REPORT_SQL = _counts("resultado", [
+    ("kpi_summary", "SELECT 1"),
+    ("top_entities", _LATEST_STATES + " LIMIT 10"),
+    ("mean_by_period", _YEARS),
+    ("group_pivot", _YEARS),
+    ("top_dispersion", "SELECT DISTINCT uf FROM panel LIMIT 12"),
+    ("top_growth", _GROWTH_ROWS),
+    ("weighted_mean_by_period", _YEARS),
+])
+DASHBOARD_REFRESH_SQL = _counts("resultado", [
+    ("overview_kpis", "SELECT 1"),
+    ("mean_by_period", _YEARS),
+    ("mean_by_group_latest", "SELECT DISTINCT regiao FROM latest"),
+    ("top_entities", _LATEST_STATES + " LIMIT 10"),
+    ("top_dispersion", "SELECT DISTINCT uf FROM panel LIMIT 10"),
+    ("top_growth", _GROWTH_ROWS),
+    ("scatter_latest", "SELECT * FROM latest"),
+])
