@@ -46,12 +46,19 @@ def build_session(master: str | None = "local[*]", app_name: str = "panel-analyt
 
 
 def _checkpoint_root(spark: SparkSession) -> str | None:
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:  # a Spark Connect session has no SparkContext
+        root = None
     if root:
         return root
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return (spark.conf.get("spark.master", "") or "").startswith("local")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's outputs and checkpoints.
 
@@ -63,13 +70,17 @@ def work_root(spark: SparkSession) -> str:
     root = _checkpoint_root(spark)
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(for example an HDFS or object-store folder) before running jobs")
     root = tempfile.mkdtemp(prefix="panel-analytics-")
-    spark.sparkContext.setCheckpointDir(root)
-    return _checkpoint_root(spark).rstrip("/")
+    try:
+        spark.sparkContext.setCheckpointDir(root)
+        return _checkpoint_root(spark).rstrip("/")
+    except Exception:  # a Spark Connect session: keep the folder for this process
+        spark.conf.set("spark.checkpoint.dir", root)
+        return root
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -94,8 +105,12 @@ def claim_folder(spark: SparkSession, path: str, owner: str) -> None:
     carries the same owner's marker.  Any other existing folder is refused,
     so a job never replaces files it did not write.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:  # a Spark Connect session: only local folders can be checked here
+        _claim_local_folder(path, owner)
+        return
     folder = jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(conf)
     marker = jvm.org.apache.hadoop.fs.Path(folder, OWNER_MARKER)
@@ -112,3 +127,18 @@ def claim_folder(spark: SparkSession, path: str, owner: str) -> None:
         if found == owner:
             return
     raise ValueError(f"{path} exists and was not created by the {owner} job; choose a new folder")
+
+
+def _claim_local_folder(path: str, owner: str) -> None:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    marker = os.path.join(local, OWNER_MARKER)
+    if not os.path.exists(local):
+        os.makedirs(local)
+        with open(marker, "w") as fh:
+            fh.write(owner)
+        return
+    if os.path.exists(marker):
+        with open(marker) as fh:
+            if fh.read() == owner:
+                return
+    raise ValueError(f"{path} exists and was not created by the {owner} job; choose a new folder")
