@@ -51,6 +51,22 @@ def mean(c: str | Column) -> Column:
     return F.avg(col(c).cast("double"))
 
 
+def exact_sum(c: str | Column) -> Column:
+    """Sum of a double accumulated exactly as a decimal, returned as double.
+
+    A double sum depends on the order in which Spark merges partial sums, so
+    two evaluations of the same aggregate may differ in the last bit.  Where a
+    value is compared for equality with another evaluation (tie lists), the
+    sum must not depend on that order; decimal addition is exact.
+    """
+    return F.sum(col(c).cast("decimal(38,10)")).cast("double")
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean from :func:`exact_sum`; the same value however the rows are partitioned."""
+    return F.try_divide(exact_sum(c), F.count(col(c)).cast("double"))
+
+
 def weighted_mean(amount: str | Column = S.AMOUNT, weight: str | Column = S.WEIGHT) -> Column:
     """sum(amount x weight) / sum(weight); null when the weights sum to zero."""
     a = col(amount).cast("double")

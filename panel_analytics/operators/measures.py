@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
-from panel_analytics.functions.expressions import mean, round2, sorted_join
+from panel_analytics.functions.expressions import exact_sum, mean, round2, sorted_join
 from panel_analytics.functions.duckdb_statements import PANEL
 from panel_analytics.operators.panel import latest_period_value, latest_slice
 
@@ -40,11 +40,12 @@ def kpi_summary(panel: DataFrame) -> DataFrame:
         F.col("bottom.uf").alias("bottom_uf"), F.col("bottom.renda").alias("bottom_renda"))
 
 
-def _state_partials(df: DataFrame, keys: list[str]) -> DataFrame:
+def _state_partials(df: DataFrame, keys: list[str], exact: bool = False) -> DataFrame:
+    """Per-key row count and sums; ``exact`` sums incomes so that re-evaluation gives identical values."""
     a = F.col(S.AMOUNT).cast("double")
     w = F.col(S.WEIGHT).cast("double")
     return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(a).alias("_s"),
+        F.count(F.lit(1)).alias("_n"), (exact_sum(a) if exact else F.sum(a)).alias("_s"),
         F.sum(a * w).alias("_aw"), F.sum(w).alias("_w"))
 
 
@@ -67,7 +68,9 @@ def overview_kpis(panel: DataFrame) -> DataFrame:
     highest (lowest) state mean, sorted and joined by ', '.  Rows with a null
     state count in the means but never name a top or bottom state.
     """
-    partials = _state_partials(latest_slice(panel), [S.ENTITY])
+    # The best means come from a separate subquery over the same partials, so
+    # incomes are summed exactly for the equality test to be reliable.
+    partials = _state_partials(latest_slice(panel), [S.ENTITY], exact=True)
     named_means = partials.where(F.col(S.ENTITY).isNotNull()).select((F.col("_s") / F.col("_n")).alias("m"))
     best_max = named_means.select(F.max("m")).scalar()
     best_min = named_means.select(F.min("m")).scalar()

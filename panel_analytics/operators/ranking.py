@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
-from panel_analytics.functions.expressions import mean, sorted_join
+from panel_analytics.functions.expressions import exact_mean, mean, sorted_join
 from panel_analytics.functions.duckdb_statements import PANEL
 from panel_analytics.operators.aggregates import dispersion_by_entity
 from panel_analytics.operators.panel import latest_slice
@@ -56,8 +56,10 @@ def bottom_row_latest(panel: DataFrame) -> DataFrame:
 
 
 def _entity_with_ties(panel: DataFrame, highest: bool) -> DataFrame:
+    # The means are compared with a best value computed in a separate
+    # subquery, so they are summed exactly to give identical values in both.
     state_means = (latest_slice(panel).where(F.col(S.ENTITY).isNotNull())
-                   .groupBy(S.ENTITY).agg(mean(S.AMOUNT).alias("m")))
+                   .groupBy(S.ENTITY).agg(exact_mean(S.AMOUNT).alias("m")))
     best = state_means.select(F.max("m") if highest else F.min("m")).scalar()
     ties = state_means.where(F.col("m") == best)
     return ties.agg(sorted_join(F.collect_list(S.ENTITY)).alias("ufs"),

@@ -136,3 +136,14 @@ def test_latest_year_prunes_partitions(spark, scratch):
     partition_filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert any("= Subquery" in line for line in partition_filters), plan
     assert [r[S.ENTITY] for r in P.latest_slice(panel).collect()] == ["BB"]
+
+
+def test_tie_lists_survive_many_partitions(spark):
+    # Made-up rows: two states with equal means built from values whose double
+    # sums depend on the order of addition, spread over many partitions.
+    values = [0.1, 0.2, 0.3, 1e10, -1e10 + 1.0, 0.7] * 20
+    rows = [(2020, uf, "N", 5.0 + v if v > 0 else 5.0, 1) for uf in ("AA", "BB") for v in values]
+    panel = P.valid_panel(make(spark, rows)).repartition(16)
+    top = R.top_entity_with_ties(panel).collect()[0]
+    cards = M.overview_kpis(panel).collect()[0]
+    assert top[0] == "AA, BB" and cards["top_uf"] == "AA, BB" and cards["bottom_uf"] == "AA, BB"
