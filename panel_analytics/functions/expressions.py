@@ -59,7 +59,7 @@ def exact_sum(c: str | Column) -> Column:
     value is compared for equality with another evaluation (tie lists), the
     sum must not depend on that order; decimal addition is exact.
     """
-    return F.sum(col(c).cast("decimal(38,10)")).cast("double")
+    return F.sum(col(c).cast("decimal(38,6)")).cast("double")
 
 
 def exact_mean(c: str | Column) -> Column:
