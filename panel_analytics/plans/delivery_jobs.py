@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panel_analytics.operators import csv_files as C
-from panel_analytics.session import new_run_dir
+from panel_analytics.session import claim_folder, new_run_dir
 from panel_analytics.sources.tables import raw_csv_lines
 
 
@@ -29,7 +29,7 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.csv_scan_typed(raw_csv_lines(spark, data_dir))
 
 
-def clean_delivered_files(lines: DataFrame, out_dir: str) -> DataFrame:
+def clean_delivered_files(lines: DataFrame, out_dir: str, replace: bool = False) -> DataFrame:
     """Validate each file, write every passing file as CSV and return the per-file report.
 
     Layout under ``out_dir``: ``report/`` (Parquet, one row per file) and
@@ -37,14 +37,20 @@ def clean_delivered_files(lines: DataFrame, out_dir: str) -> DataFrame:
     extra columns kept, ratio and total recomputed.  A failing file writes
     nothing.  The report is written first and read back, so the clean lines
     are selected from a stored result instead of recomputing the checks.
+    ``replace=True`` replaces an earlier run's output in ``out_dir`` (a folder
+    this job claimed), so a rerun gives the same files.
     """
     spark = lines.sparkSession
+    mode = "errorifexists"
+    if replace:
+        claim_folder(spark, out_dir, "clean_delivered_files")
+        mode = "overwrite"
     report, prepared = C.file_checks(lines)
-    report.write.parquet(f"{out_dir}/report")
+    report.write.mode(mode).parquet(f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
     out_lines = C.clean_file_lines(lines, report, prepared)
     (out_lines.repartition(C.FILE).sortWithinPartitions(C.FILE, C.LINE)
-     .select(C.FILE, "value").write.partitionBy(C.FILE).text(f"{out_dir}/files"))
+     .select(C.FILE, "value").write.mode(mode).partitionBy(C.FILE).text(f"{out_dir}/files"))
     return report
 
 

@@ -38,10 +38,13 @@ def validate_panel(df: DataFrame, lo: int = S.PERIOD_MIN, hi: int = S.PERIOD_MAX
         raise ValidationError(f"rows failing rules: {failed}")
 
 
-def etl_clean(spark: SparkSession, src: str, dst: str, mode: str = "errorifexists",
+def etl_clean(spark: SparkSession, src: str, dst: str, replace: bool = False,
               lo: int = S.PERIOD_MIN, hi: int = S.PERIOD_MAX) -> DataFrame:
     """Read, normalise, validate, derive and write; returns the written rows as read back.
 
+    ``replace=True`` replaces an earlier cleaned output in ``dst``, so a rerun
+    gives the same files.
+
     ``dst`` must differ from ``src``: reads are lazy, so writing over the
     source would destroy the rows being read.
     """
@@ -50,5 +53,5 @@ def etl_clean(spark: SparkSession, src: str, dst: str, mode: str = "errorifexist
     df = E.normalize_columns(sinks.csv_scan_inferred(spark, src))
     validate_panel(df, lo, hi)
     cleaned = E.derive_ratio(df).withColumn(S.TOTAL, derived_total())
-    sinks.csv_sink(cleaned, dst, mode)
+    sinks.csv_sink(cleaned, dst, replace)
     return sinks.csv_scan_inferred(spark, dst)

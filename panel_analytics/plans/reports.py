@@ -23,7 +23,7 @@ from panel_analytics.operators import measures as M
 from panel_analytics.operators import panel as P
 from panel_analytics.operators import ranking as R
 from panel_analytics.plans.sql_analysis import sql_analyses
-from panel_analytics.session import new_run_dir
+from panel_analytics.session import claim_folder, new_run_dir
 from panel_analytics.sources.tables import area_income
 
 
@@ -35,9 +35,18 @@ def pin_latest_year(panel: DataFrame) -> DataFrame:
     return panel.where(F.col(S.PERIOD) <= F.lit(latest))
 
 
-def write_results(results: dict[str, DataFrame], out_dir: str, label: str) -> DataFrame:
-    """Write each result to ``out_dir/<name>`` and return ``(label, linhas)`` per result."""
+def write_results(results: dict[str, DataFrame], out_dir: str, label: str,
+                  replace: bool = False) -> DataFrame:
+    """Write each result to ``out_dir/<name>`` and return ``(label, linhas)`` per result.
+
+    ``replace=True`` replaces the results of an earlier run in ``out_dir``
+    (a folder this writer claimed before), as a refresh does.
+    """
     spark = next(iter(results.values())).sparkSession
+    mode = "errorifexists"
+    if replace:
+        claim_folder(spark, out_dir, f"{label}_results")
+        mode = "overwrite"
     counts = []
     # Pivoted results take column names from the data, which may differ only
     # in case ("Vale" and "vale"); Parquet keeps them apart when resolution is
@@ -46,7 +55,7 @@ def write_results(results: dict[str, DataFrame], out_dir: str, label: str) -> Da
     spark.conf.set("spark.sql.caseSensitive", "true")
     try:
         for name, df in results.items():
-            df.write.parquet(f"{out_dir}/{name}")
+            df.write.mode(mode).parquet(f"{out_dir}/{name}")
             counts.append((name, spark.read.parquet(f"{out_dir}/{name}").count()))
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
@@ -98,6 +107,13 @@ def _report(spark: SparkSession, data_dir: str, job: str,
     return write_results({n: f(panel) for n, f in results.items()}, f"{out}/results", "resultado")
 
 
+def refresh_dashboard(panel: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the dashboard tables in ``out_dir`` (the reporting tool's fixed folder)."""
+    pinned = pin_latest_year(panel)
+    return write_results({n: f(pinned) for n, f in DASHBOARD_RESULTS.items()}, out_dir, "resultado",
+                         replace=True)
+
+
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration results, all pinned to one latest year."""
     return _report(spark, data_dir, "eda_report", EDA_RESULTS)

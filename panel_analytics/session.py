@@ -116,9 +116,7 @@ def claim_folder(spark: SparkSession, path: str, owner: str) -> None:
     marker = jvm.org.apache.hadoop.fs.Path(folder, OWNER_MARKER)
     if not fs.exists(folder):
         fs.mkdirs(folder)
-        out = fs.create(marker, False)
-        out.write(bytearray(owner.encode("utf-8")))
-        out.close()
+        _write_marker(fs, marker, owner)
         return
     if fs.exists(marker):
         stream = fs.open(marker)
@@ -129,6 +127,26 @@ def claim_folder(spark: SparkSession, path: str, owner: str) -> None:
     raise ValueError(f"{path} exists and was not created by the {owner} job; choose a new folder")
 
 
+def _write_marker(fs, marker, owner: str) -> None:
+    out = fs.create(marker, True)
+    out.write(bytearray(owner.encode("utf-8")))
+    out.close()
+
+
+def remark_folder(spark: SparkSession, path: str, owner: str) -> None:
+    """Write the owner marker again after a write replaced the folder's content."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:  # a Spark Connect session: local folders only
+        local = path[len("file:"):] if path.startswith("file:") else path
+        with open(os.path.join(local, OWNER_MARKER), "w") as fh:
+            fh.write(owner)
+        return
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    _write_marker(folder.getFileSystem(conf), jvm.org.apache.hadoop.fs.Path(folder, OWNER_MARKER), owner)
+
+
 def _claim_local_folder(path: str, owner: str) -> None:
     local = path[len("file:"):] if path.startswith("file:") else path
     marker = os.path.join(local, OWNER_MARKER)

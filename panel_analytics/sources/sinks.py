@@ -1,9 +1,10 @@
 """CSV folders and the typed panel table.
 
-Writers never delete anything by default: ``mode`` is Spark's save mode and
-defaults to ``"errorifexists"``, so replacing earlier content is an explicit
-choice of the caller.  The jobs write every run into a new folder under the
-session's shared working folder and read back only that run's output.
+Writers never delete a folder they did not write: by default the target
+must not exist.  With ``replace=True`` a writer first claims the folder (it
+must be new or carry this writer's owner marker), replaces the earlier
+content it wrote there and marks it again.  The jobs write every run into a
+new folder under the session's shared working folder.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from panel_analytics import schema as S
+from panel_analytics.session import claim_folder, remark_folder
 
 # Keep text exactly as stored: no trimming on write or read.
 _CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
@@ -34,13 +36,18 @@ PANEL_CSV_SCHEMA = T.StructType([
 ])
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def csv_sink(df: DataFrame, path: str, replace: bool = False) -> None:
     """Write a CSV folder with a header line (Spark writes no index column).
 
-    The folder is created by the write.  Pass ``mode="overwrite"`` to replace
-    earlier content at ``path``.
+    The folder is created by the write.  ``replace=True`` replaces the earlier
+    content of a folder this sink wrote before (and refuses any other folder).
     """
-    df.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    if replace:
+        claim_folder(df.sparkSession, path, "csv_sink")
+        df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+        remark_folder(df.sparkSession, path, "csv_sink")
+    else:
+        df.write.options(**_CSV_OPTIONS).csv(path)
 
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType = PANEL_CSV_SCHEMA,

@@ -37,8 +37,11 @@ def test_csv_round_trip_keeps_values(spark, odd, scratch):
     assert_rows_close(back.collect(), rows.collect(), rel=0.0)
     with pytest.raises(Exception):
         sinks.csv_sink(rows, f"{scratch}/csv")  # earlier content is replaced only on request
-    sinks.csv_sink(rows.limit(3), f"{scratch}/csv", mode="overwrite")
-    assert sinks.csv_scan_typed(spark, f"{scratch}/csv").count() == 3
+    with pytest.raises(ValueError):
+        sinks.csv_sink(rows, f"{scratch}/csv", replace=True)  # a folder this sink did not claim
+    sinks.csv_sink(rows.limit(5), f"{scratch}/own", replace=True)
+    sinks.csv_sink(rows.limit(3), f"{scratch}/own", replace=True)
+    assert sinks.csv_scan_typed(spark, f"{scratch}/own").count() == 3
 
 
 def test_table_load_appends_by_name_and_doubles_on_reload(spark, scratch):
@@ -149,3 +152,21 @@ def test_quarantine_writes_every_row_once(spark, odd, scratch):
         (F.abs(F.col("renda_em_sal_min") - F.rint(F.col("renda_media") / F.col("salario_minimo") * 100) / 100)
          > 1e-9).alias("off")).where("off").count()
     assert recomputed == 0
+
+
+def test_dashboard_refresh_replaces_its_own_tables(spark, odd, scratch):
+    panel = P.valid_panel(area_income(spark, odd))
+    first = dict(RP.refresh_dashboard(panel, f"{scratch}/dash").collect())
+    again = dict(RP.refresh_dashboard(panel.where("ano < 2024"), f"{scratch}/dash").collect())
+    assert first["overview_kpis"] == again["overview_kpis"] == 1
+    assert spark.read.parquet(f"{scratch}/dash/scatter_latest").count() == again["scatter_latest"]
+
+
+def test_clean_delivered_files_rerun_replaces_its_output(spark, data_root, scratch):
+    from panel_analytics.plans.delivery_jobs import clean_delivered_files
+    lines = raw_csv_lines(spark, os.path.join(data_root, "sf0.001"))
+    first = sorted(map(tuple, clean_delivered_files(lines, f"{scratch}/clean", replace=True).collect()), key=str)
+    again = sorted(map(tuple, clean_delivered_files(lines, f"{scratch}/clean", replace=True).collect()), key=str)
+    assert first == again
+    written = spark.read.text(f"{scratch}/clean/files").count()
+    assert written == sum(r[4] + 1 for r in first if r[1] == "ok")
