@@ -67,11 +67,6 @@ def income_forecast_next_year(panel: DataFrame) -> DataFrame:
                       F.when(F.col("n_anos") >= 2, forecast).alias("previsao"))
 
 
-def mean_income(panel: DataFrame) -> DataFrame:
-    """Overall mean income (helper for reports)."""
-    return panel.agg(mean(S.AMOUNT).alias(S.AMOUNT))
-
-
 # DuckDB statements of the same results, used by the tests.
 WITHIN_STATE_AREA_DISPERSION_SQL = PANEL + (
     "SELECT uf, ano, count(*) AS linhas, stddev_samp(renda_media) AS desvio_padrao, "
