@@ -57,4 +57,4 @@ def clean_delivered_files(lines: DataFrame, out_dir: str, replace: bool = False)
 def etl_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every delivered file into a new run folder; returns the per-file report."""
     out_dir = new_run_dir(spark, "etl_clean_csv")
-    return clean_delivered_files(raw_csv_lines(spark, data_dir), out_dir)
+    return clean_delivered_files(raw_csv_lines(spark, data_dir), out_dir, replace=True)

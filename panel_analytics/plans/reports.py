@@ -121,7 +121,8 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four overview cards (one row) and the six chart series, each written as a table."""
-    return _report(spark, data_dir, "dashboard_refresh", DASHBOARD_RESULTS)
+    panel = P.valid_panel(area_income(spark, data_dir))
+    return refresh_dashboard(panel, new_run_dir(spark, "dashboard_refresh") + "/results")
 
 
 # DuckDB statements of the row counts each pipeline reports, used by the tests.

@@ -21,7 +21,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the valid panel's eight columns as a CSV folder and return what reads back."""
     out = new_run_dir(spark, "csv_sink")
     rows = valid_panel(area_income(spark, data_dir)).select(*S.PANEL_COLUMNS)
-    sinks.csv_sink(rows, out)
+    sinks.csv_sink(rows, out, replace=True)
     return sinks.csv_scan_typed(spark, out, sinks.PANEL_CSV_SCHEMA)
 
 
