@@ -160,3 +160,14 @@ def _claim_local_folder(path: str, owner: str) -> None:
             if fh.read() == owner:
                 return
     raise ValueError(f"{path} exists and was not created by the {owner} job; choose a new folder")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local folders only for Spark Connect)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:  # a Spark Connect session
+        return os.path.exists(path[len("file:"):] if path.startswith("file:") else path)
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(folder.getFileSystem(conf).exists(folder))

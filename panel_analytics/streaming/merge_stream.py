@@ -1,19 +1,21 @@
 """Keep the current area panel up to date from a stream of change events.
 
 Each micro-batch is reduced to its winning version per (cod_area, ano) and
-stored under ``changes/batch_id=N``.  The current panel is the winner over
-the base rows and all stored changes; because the winner is the maximum of
-a total order, batches may arrive in any split and order, late events are
+stored under ``changes/batch_id=N``.  Because the winner is the maximum of a
+total order, batches may arrive in any split and order, late events are
 accepted, and a replayed batch (after a restart from the checkpoint) only
 rewrites its own folder with the same content, so no event is applied twice
-or skipped.  ``compact`` folds everything into a new keyed table.
+or skipped.
+
+``compact`` folds the changes into ``state/upto_batch=N``: the winning
+version of every key, deletes kept as tombstones so that an older event
+arriving later cannot bring a deleted key back.  Each compaction starts from
+the latest state and reads only the batches after it.  The current panel is
+the latest state without its tombstones.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from panel_analytics.operators.merge import (
     event_versions,
     winning_versions,
 )
-from panel_analytics.session import claim_folder
+from panel_analytics.session import claim_folder, path_exists
 from panel_analytics.streaming.common import read_table_stream, run_until_caught_up
 
 
@@ -35,14 +37,6 @@ def changes_writer(out_dir: str):
     return apply
 
 
-def current_from_changes(base: DataFrame, out_dir: str) -> DataFrame:
-    """The current panel: base rows merged with every stored batch of changes."""
-    spark = base.sparkSession
-    changes = spark.read.parquet(f"{out_dir}/changes").drop("batch_id")
-    won = winning_versions(base_versions(base).unionByName(changes))
-    return won.where(~F.col("_delete")).select(*OUTPUT_COLUMNS)
-
-
 def stream_merge(base: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
     """Merge every available event batch into the panel; returns the compacted current panel."""
     claim_folder(events.sparkSession, out_dir, "stream_merge")
@@ -54,12 +48,27 @@ def stream_merge(base: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
 
 
 def compact(base: DataFrame, out_dir: str) -> DataFrame:
-    """Write the current panel as one table (a new folder per compaction) and return it."""
+    """Fold the stored change batches into a new state and return the current panel."""
     spark = base.sparkSession
-    current = current_from_changes(base, out_dir)
-    path = f"{out_dir}/current/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    current.write.parquet(path)
-    return spark.read.parquet(path)
+    changes = spark.read.parquet(f"{out_dir}/changes")
+    last_batch = changes.agg(F.max("batch_id")).first()[0]
+    state_dir = f"{out_dir}/state"
+    if path_exists(spark, state_dir):
+        states = spark.read.parquet(state_dir)
+        done = states.agg(F.max("upto_batch")).first()[0]
+        latest = states.where(F.col("upto_batch") == done).drop("upto_batch")
+        if done >= last_batch:
+            return current_from_state(latest)
+        versions = latest.unionByName(changes.where(F.col("batch_id") > done).drop("batch_id"))
+    else:
+        versions = base_versions(base).unionByName(changes.drop("batch_id"))
+    winning_versions(versions).write.parquet(f"{state_dir}/upto_batch={last_batch}")
+    return current_from_state(spark.read.parquet(f"{state_dir}/upto_batch={last_batch}"))
+
+
+def current_from_state(state: DataFrame) -> DataFrame:
+    """The current panel: winning versions that are not deletes."""
+    return state.where(~F.col("_delete")).select(*OUTPUT_COLUMNS)
 
 
 def stream_merge_income_updates_from(spark: SparkSession, base: DataFrame, updates_folder: str,

@@ -138,3 +138,22 @@ def test_stream_merge_with_no_events_is_the_base(spark, data_root, scratch):
     os.makedirs(f"{scratch}/empty")
     got = stream_merge_income_updates_from(spark, base, f"{scratch}/empty", f"{scratch}/out")
     assert_rows_close(got.collect(), current_panel(base, events.limit(0)).collect())
+
+
+def test_late_older_event_cannot_revive_a_deleted_key(spark, scratch):
+    # Made-up feed: a delete lands first, an older upsert of the same key lands later.
+    base, _ = made_up_feed(spark)
+    landing = f"{scratch}/events"
+    t1, t2 = T0 + datetime.timedelta(days=5), T0 + datetime.timedelta(days=9)
+    delete = [(200, "delete", 11, 2020, None, None, None, None, None, t2)]
+    older = [(150, "upsert", 11, 2020, "BB", "S", 99.0, 9, 900, t1)]
+    spark.createDataFrame(delete, S.UPDATES_SCHEMA).coalesce(1).write.parquet(f"{landing}/a")
+    first = stream_merge_income_updates_from(spark, base, f"{landing}/*", f"{scratch}/out")
+    assert (11, 2020) not in {(r[0], r[1]) for r in first.collect()}
+    spark.createDataFrame(older, S.UPDATES_SCHEMA).coalesce(1).write.parquet(f"{landing}/b")
+    second = stream_merge_income_updates_from(spark, base, f"{landing}/*", f"{scratch}/out")
+    assert (11, 2020) not in {(r[0], r[1]) for r in second.collect()}
+    all_events = spark.createDataFrame(delete + older, S.UPDATES_SCHEMA)
+    assert_rows_close(second.collect(), current_panel(base, all_events).collect())
+    states = spark.read.parquet(f"{scratch}/out/state").select("upto_batch").distinct().count()
+    assert states == 2
