@@ -10,6 +10,7 @@ new folder under the session's shared working folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panel_analytics import schema as S
@@ -99,3 +100,25 @@ PANEL_CSV_ROUND_TRIP_SQL = (
     "AND NOT isnan(renda_media) AND populacao > 0) "
     "SELECT ano, uf, regiao, renda_media, populacao, salario_minimo, renda_em_sal_min, renda_total_estimada "
     "FROM panel")
+
+
+def store_by_year(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Store rows as Parquet partitioned by year and return the stored table.
+
+    Latest-year queries then read one partition: the scalar subquery on the
+    year becomes a partition filter.  Rows are range-partitioned on (year,
+    row hash) before the write: every task holds a contiguous slice of one or
+    two years, so it writes few files, and a large year is spread over many
+    tasks instead of landing in one.  ``replace=True`` replaces a copy this
+    function stored before.
+    """
+    spark = df.sparkSession
+    spread = df.repartitionByRange(F.col(S.PERIOD), F.xxhash64(*[F.col(c) for c in df.columns]))
+    writer = spread.write.partitionBy(S.PERIOD)
+    if replace:
+        claim_folder(spark, path, "store_by_year")
+        writer.mode("overwrite").parquet(path)
+        remark_folder(spark, path, "store_by_year")
+    else:
+        writer.parquet(path)
+    return spark.read.parquet(path)

@@ -170,3 +170,12 @@ def test_clean_delivered_files_rerun_replaces_its_output(spark, data_root, scrat
     assert first == again
     written = spark.read.text(f"{scratch}/clean/files").count()
     assert written == sum(r[4] + 1 for r in first if r[1] == "ok")
+
+
+def test_queries_agree_on_a_copy_stored_by_year(spark, odd, scratch):
+    rows = area_income(spark, odd)
+    stored = sinks.store_by_year(rows, f"{scratch}/by_year")
+    for op in (A.national_trend, R.entity_ranking, G.growth_latest):
+        assert_rows_close(op(P.valid_panel(stored)).collect(), op(P.valid_panel(rows)).collect(), ordered=True)
+    assert_rows_close(P.latest_slice(P.valid_panel(stored)).select(*rows.columns).collect(),
+                      P.latest_slice(P.valid_panel(rows)).collect())
