@@ -48,9 +48,7 @@ def clean_delivered_files(lines: DataFrame, out_dir: str, replace: bool = False)
     report, prepared = C.file_checks(lines)
     report.write.mode(mode).parquet(f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
-    out_lines = C.clean_file_lines(lines, report, prepared)
-    (out_lines.repartition(C.FILE).sortWithinPartitions(C.FILE, C.LINE)
-     .select(C.FILE, "value").write.mode(mode).partitionBy(C.FILE).text(f"{out_dir}/files"))
+    C.write_clean_files(C.clean_file_lines(lines, report, prepared), f"{out_dir}/files", mode)
     return report
 
 

@@ -34,9 +34,7 @@ def refresh_from_deliveries(lines: DataFrame, out_dir: str) -> DataFrame:
     report.write.mode("overwrite").parquet(f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
 
-    clean = C.clean_file_lines(lines, report, prepared)
-    (clean.repartition(C.FILE).sortWithinPartitions(C.FILE, C.LINE)
-     .select(C.FILE, "value").write.mode("overwrite").partitionBy(C.FILE).text(f"{out_dir}/files"))
+    C.write_clean_files(C.clean_file_lines(lines, report, prepared), f"{out_dir}/files", "overwrite")
 
     rows = C.panel_rows_from_clean(prepared, report).select(*PANEL_COLUMNS)
     rows.write.mode("overwrite").partitionBy(S.PERIOD).parquet(f"{out_dir}/panel")

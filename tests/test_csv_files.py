@@ -97,3 +97,30 @@ def test_clean_files_are_written_only_for_passing_files(spark, scratch):
     assert b[0].asDict() == {"ano": "2020", "uf": "BB", "regiao": "Sul", "renda_media": "150.5",
                              "populacao": "30", "salario_minimo": "0", "renda_em_sal_min": None,
                              "renda_total_estimada": "4515.00"}
+
+
+def test_a_large_file_is_written_in_parts_that_each_start_with_the_header(spark, scratch):
+    # Made-up file of 500 rows, written with eight range pieces.
+    rows = [("big.csv", 1, "ano,uf,regiao,renda_media,populacao,salario_minimo")]
+    rows += [("big.csv", i, f"2020,AA,N,{100 + i}.5,{i},1000") for i in range(2, 502)]
+    df = spark.createDataFrame(rows, "arquivo string, linha int, texto string")
+    report, prepared = C.file_checks(df)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        C.write_clean_files(C.clean_file_lines(df, report, prepared), f"{scratch}/out")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    folder = f"{scratch}/out/arquivo=big.csv"
+    parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
+    assert len(parts) > 1
+    texts = [open(os.path.join(folder, p)).read().splitlines() for p in parts]
+    header = "ano,uf,regiao,renda_media,populacao,salario_minimo,renda_em_sal_min,renda_total_estimada"
+    assert all(t[0] == header for t in texts)
+    body = [line for t in texts for line in t[1:]]
+    assert len(body) == 500 and body[0].startswith("2020,AA,N,102.5,2,1000,")
+    assert [int(line.split(",")[4]) for line in body] == list(range(2, 502))
+    back = spark.read.option("header", "true").csv(folder)
+    assert back.count() == 500
