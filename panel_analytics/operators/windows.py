@@ -24,11 +24,15 @@ def balanced_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     ``order`` columns sort ascending with nulls last; rows equal in the whole
     order have no defined relative order, as with a plain window.
     """
-    order_cols = [F.col(c).asc_nulls_last() for c in order]
+    # Identical copies share the whole sort key; a positional tie-breaker lets
+    # the range partitioning split even a large group of copies (their
+    # relative order does not change any lagged value).
+    tied = df.withColumn("__lag_tie", F.monotonically_increasing_id())
+    order_cols = [F.col(c).asc_nulls_last() for c in order] + [F.col("__lag_tie")]
     range_cols = [*[F.col(k).asc_nulls_last() for k in keys], *order_cols]
     # Without a fixed count, adaptive execution sizes the pieces to the data;
     # merged pieces are adjacent ranges, so piece ids stay in sort order.
-    ranged = df.repartitionByRange(partitions, *range_cols) if partitions else df.repartitionByRange(*range_cols)
+    ranged = tied.repartitionByRange(partitions, *range_cols) if partitions else tied.repartitionByRange(*range_cols)
     pieces = ranged.withColumn("__lag_piece", F.spark_partition_id())
 
     in_piece = Window.partitionBy(*keys, "__lag_piece").orderBy(*order_cols)
@@ -37,8 +41,10 @@ def balanced_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
 
     # Last value of every (key, piece), then the previous piece's last value
     # for the same key.  Grouping by the window's own partitioning adds no shuffle.
+    # The struct orders like the window: nulls last, then the tie-breaker.
+    last_in_order = F.struct(*[x for c in order for x in (F.col(c).isNull(), F.col(c))], F.col("__lag_tie"))
     tails = (lagged.groupBy(*keys, "__lag_piece")
-             .agg(F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("__lag_tail"))
+             .agg(F.max_by(F.col(value), last_in_order).alias("__lag_tail"))
              .withColumn("__lag_carry", F.lag("__lag_tail").over(Window.partitionBy(*keys).orderBy("__lag_piece")))
              .where(F.col("__lag_carry").isNotNull())
              .select(*[F.col(k).alias(f"__lag_k{i}") for i, k in enumerate(keys)], F.col("__lag_piece").alias("__lag_p"),

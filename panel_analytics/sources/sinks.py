@@ -107,13 +107,14 @@ def store_by_year(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
 
     Latest-year queries then read one partition: the scalar subquery on the
     year becomes a partition filter.  Rows are range-partitioned on (year,
-    row hash) before the write: every task holds a contiguous slice of one or
-    two years, so it writes few files, and a large year is spread over many
-    tasks instead of landing in one.  ``replace=True`` replaces a copy this
-    function stored before.
+    row position) before the write: every task holds a contiguous slice of
+    one or two years, so it writes few files, and a large year (or a large
+    group of identical rows) is spread over many tasks instead of landing in
+    one.  ``replace=True`` replaces a copy this function stored before.
     """
     spark = df.sparkSession
-    spread = df.repartitionByRange(F.col(S.PERIOD), F.xxhash64(*[F.col(c) for c in df.columns]))
+    positioned = df.withColumn("__position", F.monotonically_increasing_id())
+    spread = positioned.repartitionByRange(F.col(S.PERIOD), F.col("__position")).drop("__position")
     writer = spread.write.partitionBy(S.PERIOD)
     if replace:
         claim_folder(spark, path, "store_by_year")

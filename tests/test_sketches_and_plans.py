@@ -106,3 +106,22 @@ def test_latest_row_growth_equals_full_series_on_real_rows(panel):
     full = G.growth_series(panel).where(F.col(S.PERIOD) == latest)
     from tests.compare import assert_rows_close
     assert_rows_close(G.latest_row_growth(panel).collect(), full.collect())
+
+
+def test_balanced_lag_splits_a_large_group_of_copies(spark):
+    # Made-up rows: one record repeated 300 times among a few distinct rows.
+    rows = [(2020, "KT", "G", 100.0, 1, 1000)] * 300 + [(2020, "KT", "G", 50.0, 1, 1000),
+                                                       (2021, "KT", "G", 200.0, 1, 1000)]
+    df = P.valid_panel(edge_panel(spark, rows)).where("uf = 'KT'") \
+        .withColumn("registro", F.lit(7).cast("long"))  # every copy shares its record id
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lagged = G.balanced_lag(df.select("registro", S.ENTITY, S.PERIOD, S.AMOUNT), [S.ENTITY],
+                                [S.PERIOD, S.AMOUNT, "registro"], S.AMOUNT, "_p", partitions=8)
+        pieces = lagged.select(F.spark_partition_id()).distinct().count()
+        got = sorted((r[2], r[3], r[4]) for r in lagged.collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    expected = [(2020, 50.0, None)] + [(2020, 100.0, 50.0)] + [(2020, 100.0, 100.0)] * 299 + [(2021, 200.0, 100.0)]
+    assert got == sorted(expected, key=lambda t: (t[0], t[1], t[2] is not None, t[2] or 0))
+    assert pieces > 1
