@@ -48,7 +48,8 @@ def clean_delivered_files(lines: DataFrame, out_dir: str, replace: bool = False)
     report, prepared = C.file_checks(lines)
     report.write.mode(mode).parquet(f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
-    C.write_clean_files(C.clean_file_lines(lines, report, prepared), f"{out_dir}/files", mode)
+    C.write_clean_files(C.clean_file_lines(lines, report, prepared), f"{out_dir}/files", mode,
+                        largest_file_lines=C.largest_file(report))
     return report
 
 

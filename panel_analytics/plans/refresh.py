@@ -34,7 +34,8 @@ def refresh_from_deliveries(lines: DataFrame, out_dir: str) -> DataFrame:
     report.write.mode("overwrite").parquet(f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
 
-    C.write_clean_files(C.clean_file_lines(lines, report, prepared), f"{out_dir}/files", "overwrite")
+    C.write_clean_files(C.clean_file_lines(lines, report, prepared), f"{out_dir}/files", "overwrite",
+                        largest_file_lines=C.largest_file(report))
 
     rows = C.panel_rows_from_clean(prepared, report).select(*PANEL_COLUMNS)
     rows.write.mode("overwrite").partitionBy(S.PERIOD).parquet(f"{out_dir}/panel")

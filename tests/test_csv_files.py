@@ -109,6 +109,7 @@ def test_a_large_file_is_written_in_parts_that_each_start_with_the_header(spark,
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
+        # No size given: the split path, as for a file larger than one task takes.
         C.write_clean_files(C.clean_file_lines(df, report, prepared), f"{scratch}/out")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
@@ -124,3 +125,12 @@ def test_a_large_file_is_written_in_parts_that_each_start_with_the_header(spark,
     assert [int(line.split(",")[4]) for line in body] == list(range(2, 502))
     back = spark.read.option("header", "true").csv(folder)
     assert back.count() == 500
+
+
+def test_small_files_are_written_one_part_each(spark, scratch):
+    df = spark.createDataFrame(made_up_rows(), "arquivo string, linha int, texto string")
+    report, prepared = C.file_checks(df)
+    C.write_clean_files(C.clean_file_lines(df, report, prepared), f"{scratch}/small",
+                        largest_file_lines=C.largest_file(report))
+    folder = f"{scratch}/small/arquivo=a.csv"
+    assert len([p for p in os.listdir(folder) if p.startswith("part-")]) == 1
