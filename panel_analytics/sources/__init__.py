@@ -1 +1 @@
-"""Readers for the stored tables and delivered files."""
+"""Readers for the stored tables and delivered files, and the CSV and table sinks."""
