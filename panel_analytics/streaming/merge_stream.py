@@ -47,23 +47,42 @@ def stream_merge(base: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
     return compact(base, out_dir)
 
 
-def compact(base: DataFrame, out_dir: str) -> DataFrame:
-    """Fold the stored change batches into a new state and return the current panel."""
+def _pending_versions(base: DataFrame, out_dir: str) -> tuple[DataFrame, int, bool]:
+    """(versions to fold, last stored batch, whether a newer state is needed).
+
+    The versions are the latest state (or the base rows before the first
+    compaction) plus every change batch stored after that state.
+    """
     spark = base.sparkSession
     changes = spark.read.parquet(f"{out_dir}/changes")
     last_batch = changes.agg(F.max("batch_id")).first()[0]
     state_dir = f"{out_dir}/state"
-    if path_exists(spark, state_dir):
-        states = spark.read.parquet(state_dir)
-        done = states.agg(F.max("upto_batch")).first()[0]
-        latest = states.where(F.col("upto_batch") == done).drop("upto_batch")
-        if done >= last_batch:
-            return current_from_state(latest)
-        versions = latest.unionByName(changes.where(F.col("batch_id") > done).drop("batch_id"))
-    else:
-        versions = base_versions(base).unionByName(changes.drop("batch_id"))
-    winning_versions(versions).write.parquet(f"{state_dir}/upto_batch={last_batch}")
-    return current_from_state(spark.read.parquet(f"{state_dir}/upto_batch={last_batch}"))
+    if not path_exists(spark, state_dir):
+        return base_versions(base).unionByName(changes.drop("batch_id")), last_batch, True
+    states = spark.read.parquet(state_dir)
+    done = states.agg(F.max("upto_batch")).first()[0]
+    latest = states.where(F.col("upto_batch") == done).drop("upto_batch")
+    newer = changes.where(F.col("batch_id") > done).drop("batch_id")
+    return latest.unionByName(newer), last_batch, done < last_batch
+
+
+def current_view(base: DataFrame, out_dir: str) -> DataFrame:
+    """The current panel right now: latest state merged on read with the newer batches.
+
+    Every applied batch is visible here at once, without rewriting a table.
+    """
+    versions, _, _ = _pending_versions(base, out_dir)
+    return current_from_state(winning_versions(versions))
+
+
+def compact(base: DataFrame, out_dir: str) -> DataFrame:
+    """Fold the stored change batches into a new state and return the current panel."""
+    spark = base.sparkSession
+    versions, last_batch, needed = _pending_versions(base, out_dir)
+    target = f"{out_dir}/state/upto_batch={last_batch}"
+    if needed:
+        winning_versions(versions).write.parquet(target)
+    return current_from_state(spark.read.parquet(target))
 
 
 def current_from_state(state: DataFrame) -> DataFrame:

@@ -157,3 +157,17 @@ def test_late_older_event_cannot_revive_a_deleted_key(spark, scratch):
     assert_rows_close(second.collect(), current_panel(base, all_events).collect())
     states = spark.read.parquet(f"{scratch}/out/state").select("upto_batch").distinct().count()
     assert states == 2
+
+
+def test_current_view_reflects_batches_before_compaction(spark, data_root, scratch):
+    from panel_analytics.streaming.merge_stream import changes_writer, current_view
+    d = os.path.join(data_root, "sf0.001")
+    base, events = area_income(spark, d), area_income_updates(spark, d)
+    out = f"{scratch}/view"
+    os.makedirs(out)
+    cut = F.col("recebido_em") < F.lit("2024-01-01").cast("timestamp")
+    first, second = events.where(cut), events.where(~cut)
+    changes_writer(out)(first, 0)
+    assert_rows_close(current_view(base, out).collect(), current_panel(base, first).collect())
+    changes_writer(out)(second, 1)
+    assert_rows_close(current_view(base, out).collect(), current_panel(base, events).collect())
