@@ -10,22 +10,27 @@ from panel_analytics.sources.tables import raw_csv_lines
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised header names per delivered file and whether two collide."""
     return C.normalize_columns(raw_csv_lines(spark, data_dir))
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, which of uf and regiao are missing."""
     return C.check_required_columns(raw_csv_lines(spark, data_dir))
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header problems per delivered file: missing, extra, duplicate, order, CRLF."""
     return C.csv_header_audit(raw_csv_lines(spark, data_dir))
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inferred type of every header column of every delivered file."""
     return C.csv_scan_inferred(raw_csv_lines(spark, data_dir))
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered file reads into the fixed eight-column schema."""
     return C.csv_scan_typed(raw_csv_lines(spark, data_dir))
 
 

@@ -11,21 +11,25 @@ from panel_analytics.streaming.merge_stream import stream_merge_income_updates_f
 
 
 def streaming_national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simple and weighted mean income per year, kept current as area_income files land."""
     return PS.streaming_national_trend_from(
         spark, data_dir, new_run_dir(spark, "streaming_national_trend"), "area_income.parquet")
 
 
 def streaming_state_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and mean income per state and year, late years included."""
     return PS.streaming_state_year_means_from(
         spark, data_dir, new_run_dir(spark, "streaming_state_year_means"), "area_income.parquet")
 
 
 def streaming_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four overview cards, moving to a newer latest year when one arrives."""
     return PS.streaming_overview_kpis_from(
         spark, data_dir, new_run_dir(spark, "streaming_overview_kpis"), "area_income.parquet")
 
 
 def streaming_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route arriving rows to the clean table or to quarantine; returns the quarantine."""
     return PS.streaming_validation_quarantine_from(
         spark, data_dir, new_run_dir(spark, "streaming_validation_quarantine"), "area_income.parquet")
 
