@@ -5,7 +5,9 @@
     spark-submit --master yarn panel_analytics/__main__.py dashboard_refresh /data/panel
 
 Without ``--output`` the result is printed; with it, the result is written
-as Parquet to that (new) folder.
+as Parquet to that (new) folder.  ``--explain`` prints the formatted
+physical plan instead (pushed filters, exchanges, whole-stage code
+generation); jobs that write files still run their writes first.
 """
 
 from __future__ import annotations
@@ -34,11 +36,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--master", default=None, help="Spark master (default: the one spark-submit gives)")
     parser.add_argument("--rows", type=int, default=50, help="rows to print without --output")
+    parser.add_argument("--explain", action="store_true", help="print the formatted plan instead of rows")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
     result = find_job(args.job)(spark, args.data_dir)
-    if args.output:
+    if args.explain:
+        result.explain("formatted")
+    elif args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
