@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
@@ -93,6 +93,24 @@ def total_income_by_region_period(panel: DataFrame) -> DataFrame:
             .orderBy(F.col(S.PERIOD).asc_nulls_last(), F.col(S.GROUP).asc_nulls_last()))
 
 
+def regional_shares(panel: DataFrame) -> DataFrame:
+    """Each region's share of the year's population and of its estimated total income.
+
+    Shares are fractions of the year's totals over all regions (a null region
+    is a region).  The window runs over the small (year, region) aggregate.
+    """
+    totals = total_income_by_region_period(panel)
+    per_year = Window.partitionBy(S.PERIOD)
+    return (totals
+            .withColumn("participacao_populacao",
+                        F.try_divide(F.col("populacao_total").cast("double"),
+                                     F.sum(F.col("populacao_total").cast("double")).over(per_year)))
+            .withColumn("participacao_renda",
+                        F.try_divide(F.col("renda_total"), F.sum("renda_total").over(per_year)))
+            .select(S.PERIOD, S.GROUP, "participacao_populacao", "participacao_renda")
+            .orderBy(F.col(S.PERIOD).asc_nulls_last(), F.col(S.GROUP).asc_nulls_last()))
+
+
 def mean_ratio_by_period(panel: DataFrame) -> DataFrame:
     """Mean of income / reference wage per year, unrounded, over rows with a positive wage."""
     ratio = F.col(S.AMOUNT).cast("double") / F.col(S.BASELINE).cast("double")
@@ -143,3 +161,8 @@ MEAN_RATIO_BY_PERIOD_SQL = PANEL + (
 DISPERSION_BY_ENTITY_SQL = PANEL + (
     "SELECT uf, stddev_samp(renda_media) AS desvio_padrao FROM panel GROUP BY uf "
     "ORDER BY desvio_padrao DESC NULLS FIRST, uf NULLS LAST")
+REGIONAL_SHARES_SQL = PANEL + (
+    ", t AS (SELECT ano, regiao, sum(populacao)::DOUBLE AS p, sum(renda_media * populacao::DOUBLE) AS r "
+    "FROM panel GROUP BY ano, regiao) "
+    "SELECT ano, regiao, p / sum(p) OVER (PARTITION BY ano) AS participacao_populacao, "
+    "r / sum(r) OVER (PARTITION BY ano) AS participacao_renda FROM t ORDER BY ano, regiao NULLS LAST")

@@ -310,3 +310,8 @@ def region_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_growth_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth of each state's population-weighted mean income in the latest year."""
     return G.weighted_growth_latest(panel(spark, data_dir))
+
+
+def regional_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's share of the year's population and of its estimated total income."""
+    return A.regional_shares(panel(spark, data_dir))

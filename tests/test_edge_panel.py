@@ -143,3 +143,13 @@ def test_measures_by_nothing_and_by_two_columns(panel):
     assert by_two[("G3", "EE")] == 2021 and by_two[("G1", "BB")] == 2022
     sliced = rows(M.measures_by(panel, where=F.col("uf") != "DD"))
     assert {r[0]: r[4] for r in sliced}["G2"] == "CC"
+
+
+def test_regional_shares_sum_to_one_each_year(panel):
+    by_year = {}
+    for ano, _, pop_share, income_share in rows(A.regional_shares(panel)):
+        p, r = by_year.get(ano, (0.0, 0.0))
+        by_year[ano] = (p + pop_share, r + income_share)
+    assert all(p == approx(1.0) and r == approx(1.0) for p, r in by_year.values())
+    shares = {(a, g): s for a, g, s, _ in rows(A.regional_shares(panel))}
+    assert shares[(2020, "G1")] == approx(40 / 100)
