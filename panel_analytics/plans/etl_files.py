@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
-from panel_analytics.functions.expressions import derived_total
+from panel_analytics.functions.expressions import derived_total, is_positive
 from panel_analytics.operators import etl as E
 from panel_analytics.operators.quality import period_range_violation
-from panel_analytics.functions.expressions import is_positive
 from panel_analytics.sources import sinks
 
 

@@ -27,3 +27,9 @@ def test_command_line_writes_a_result(spark, data_root, scratch):
     main(["national_trend", os.path.join(data_root, "sf0.001"), "--output", out])
     assert spark.read.parquet(out).count() == spark.read.parquet(out).select("ano").distinct().count() > 0
     assert find_job("csv_sink").__module__.endswith("table_jobs")
+
+
+def test_command_line_prints_a_plan(spark, data_root, capsys):
+    main(["national_trend", os.path.join(data_root, "sf0.001"), "--explain"])
+    out = capsys.readouterr().out
+    assert "PushedFilters" in out and "HashAggregate" in out
