@@ -26,7 +26,7 @@ ROW = st.tuples(
     st.sampled_from([100.0, 250.5, 100.0, 0.0, -5.0, float("nan"), None, 1e10]),
     st.sampled_from([1, 3, 10, 0, -2, None]),
 )
-SETTINGS = settings(max_examples=12, deadline=None,
+SETTINGS = settings(max_examples=12, deadline=None, derandomize=True,
                     suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 
 
