@@ -29,7 +29,7 @@ def odd(data_root):
 
 def test_csv_round_trip_keeps_values(spark, odd, scratch):
     rows = P.valid_panel(area_income(spark, odd)).select(*S.PANEL_COLUMNS)
-    # Text with spaces and an empty string must survive unchanged.
+    # A made-up row: text with spaces and an empty string must survive unchanged.
     extra = spark.createDataFrame([(2020, " A", "", 1.5, 1, None, None, 1e10)], rows.schema)
     rows = rows.unionByName(extra)
     sinks.csv_sink(rows, f"{scratch}/csv")
@@ -65,7 +65,7 @@ def test_load_is_all_or_nothing(spark, scratch):
                                                        ["not_null", "uf_length", "regiao_length",
                                                         "renda_media_fit", "ratio_fit", "total_fit"]}
     assert spark.table(f"{db}.good").count() == 11
-    bad = edge_panel(spark, extra=[(2022, "AAA", "G1", 1.0, 1, 1000)])
+    bad = edge_panel(spark, extra=[(2022, "AAA", "G1", 1.0, 1, 1000)])  # made-up three-letter state
     report = {r[0]: (r[1], r[2]) for r in TJ.load_income_table_into(bad, f"{db}.bad").collect()}
     assert report["uf_length"] == (1, False) and report["not_null"] == (0, False)
     assert spark.table(f"{db}.bad").count() == 0
@@ -119,6 +119,7 @@ def test_etl_clean_file_round_trip_and_refusal(spark, scratch):
     assert [(r["ano"], float(r["renda_em_sal_min"]), float(r["renda_total_estimada"])) for r in out] == \
         [(2020, 0.12, 1000.0), (2021, 0.2, 2000.0)]
     bad = f"{scratch}/bad"
+    # A made-up invalid row: year out of range and a negative income.
     spark.createDataFrame([(2009, "AA", "G1", -1.0, 10, 800)],
                           "ano int, uf string, regiao string, renda_media double, populacao long, salario_minimo int") \
         .write.option("header", "true").csv(bad)
