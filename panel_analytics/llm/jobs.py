@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from panel_analytics.llm.decontamination import contained_items
 from panel_analytics.llm.language_id import identify_languages
+from panel_analytics.llm.licenses import scan_licenses
 from panel_analytics.llm.mixing import mix_sources
 from panel_analytics.llm.near_duplicates import near_duplicates
+from panel_analytics.llm.pseudo_likelihood import score_likelihood
 from panel_analytics.llm.repetition import judge_repetition
 from panel_analytics.llm.token_files import read_token_files, write_token_files
 from panel_analytics.llm.toxicity import score_toxicity
@@ -93,3 +95,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     found = identify_languages(docs, docs.where(_fold("doc_id", 5) != 0))
     return found.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's license notices."""
+    return scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pseudo-likelihood under a network trained on all documents."""
+    return score_likelihood(_table(spark, data_dir, "documents"))
