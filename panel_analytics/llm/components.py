@@ -36,7 +36,7 @@ def components(edges: DataFrame) -> DataFrame:
     the shared working folder, and only its size and a checksum reach the
     driver.  The number of rounds grows with the logarithm of the longest path.
     """
-    edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b")
+    edges = stored(edges.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b").distinct(), "links")
     before = None
     while True:
         edges = stored(_closest(_closest(edges, "larger"), "smaller"), "links")

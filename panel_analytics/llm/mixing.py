@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 BLOCK_CHARS = 100_000
 PERIOD = 1000
-PIECE_ROWS = 50_000  # of one source that are ordered together
+PIECE_ROWS = 5_000  # of one source that are ordered together
 
 _EARLIEST_DEADLINE_FIRST = """
 aggregate(

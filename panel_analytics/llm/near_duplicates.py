@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     banded = firsts.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     neighbours = banded.join(shared.select("band", "low"), "band").select(F.col("id").alias("a"), F.col("low").alias("b"))
-    clusters = stored(components(neighbours.distinct()), "clusters")
+    clusters = stored(components(neighbours), "clusters")
 
     blocks = (clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
               .join(clusters, "component")

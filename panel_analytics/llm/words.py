@@ -143,7 +143,7 @@ def distinct_per_text(values: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray
     return values[keep], np.concatenate(([0], np.cumsum(keep)))[begin]
 
 
-def slices(column: pa.Array, most_bytes: int = 4 << 20):
+def slices(column: pa.Array, most_bytes: int = 1 << 20):
     """Consecutive row ranges ``(from, to)`` of about ``most_bytes`` of text each.
 
     A longer text has a range of its own, so memory follows the longest text
