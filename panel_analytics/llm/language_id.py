@@ -29,7 +29,7 @@ class _Table:
     def __init__(self, keys: np.ndarray, language: np.ndarray, n_languages: int):
         self.keys, which, times = np.unique(keys, return_inverse=True, return_counts=True)
         counts = np.bincount(which * n_languages + language, minlength=len(self.keys) * n_languages)
-        counts = counts.reshape(-1, n_languages)[times >= LEAST_COUNT]
+        counts = counts.reshape(len(self.keys), n_languages)[times >= LEAST_COUNT]
         self.keys = self.keys[times >= LEAST_COUNT]
         total = np.bincount(language, minlength=n_languages) + 0.5 * (len(self.keys) + 1)
         self.scores = np.log((counts + 0.5) / total).astype(np.float32)

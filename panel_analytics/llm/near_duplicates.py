@@ -141,7 +141,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     firsts = usable.join(classes.select(F.col("class_id").alias("id"), "print", "n_shingles"),
                          ["id", "print", "n_shingles"], "left_semi")
-    banded = firsts.select("id", F.explode("bands").alias("band"))
+    banded = firsts.select("id", F.explode("bands").alias("band")).repartition("band")  # once, for both uses
     shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     neighbours = banded.join(shared.select("band", "low"), "band").select(F.col("id").alias("a"), F.col("low").alias("b"))
     clusters = stored(components(neighbours), "clusters")

@@ -33,6 +33,7 @@ N_TOKENS = N_WORDS + N_ENDINGS + 1
 HIDDEN = 24
 WINDOW = (-2, -1, 1, 2)
 BATCH = 8192
+RATE = 0.15  # of learning
 SUMS = 8  # tasks that add up trained copies
 _OUTSIDE = N_TOKENS - 1
 
@@ -97,7 +98,7 @@ class Network:
                 slope, own = np.add.reduceat(back[by_token], first), speed[which]
                 own += slope ** 2
                 speed[which] = own
-                table[which] += 0.05 * slope / np.sqrt(own + 1e-6)
+                table[which] += RATE * slope / np.sqrt(own + 1e-6)
         result = np.empty(len(out))
         result[order] = out
         return result
@@ -110,7 +111,7 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 def _climb(weights: np.ndarray, speed: np.ndarray, slope: np.ndarray) -> None:
     speed += slope ** 2
-    weights += 0.05 * slope / np.sqrt(speed + 1e-6)
+    weights += RATE * slope / np.sqrt(speed + 1e-6)
 
 
 def _tokens(words: Words, frequent: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ SAMPLE_DOCS = 1500       # of each label that training uses
 SAMPLE_CHARS = 20_000    # longer texts are not taken into the sample
 BEGINNINGS = (4, 5, 6)   # bytes
 CHAIN = 128              # words; longer texts are several chains
-_BITS = 18
+_BITS = 22
 _EPOCHS = 60
 
 
