@@ -26,12 +26,13 @@ _FILTER_BITS = 22
 class _Table:
     """Log frequencies of keys in each language."""
 
-    def __init__(self, keys: np.ndarray, language: np.ndarray, n_languages: int):
-        self.keys, which, times = np.unique(keys, return_inverse=True, return_counts=True)
-        counts = np.bincount(which * n_languages + language, minlength=len(self.keys) * n_languages)
-        counts = counts.reshape(len(self.keys), n_languages)[times >= LEAST_COUNT]
-        self.keys = self.keys[times >= LEAST_COUNT]
-        total = np.bincount(language, minlength=n_languages) + 0.5 * (len(self.keys) + 1)
+    def __init__(self, keys: np.ndarray, language: np.ndarray, times: np.ndarray, n_languages: int):
+        self.keys, which = np.unique(keys, return_inverse=True)
+        counts = np.bincount(which * n_languages + language, times, len(self.keys) * n_languages)
+        counts = counts.reshape(len(self.keys), n_languages)
+        often = counts.sum(1) >= LEAST_COUNT
+        self.keys, counts = self.keys[often], counts[often]
+        total = np.bincount(language, times, n_languages) + 0.5 * (len(self.keys) + 1)
         self.scores = np.log((counts + 0.5) / total).astype(np.float32)
         self.maybe = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
@@ -63,10 +64,15 @@ class LanguageModel:
         self.names, label = np.unique(languages.astype(str), return_inverse=True)
         words = split_words(texts, not_letter)
         label, n = label[words.text_of()], len(self.names)
-        self.words = _Table(words.hash(), label, n)
-        word, at, left = _places(words.start, words.end)
-        self.grams = {size: _Table(_gram(words, at[left >= size], size), label[word[left >= size]], n)
-                      for size in range(LONGEST_GRAM, 0, -1)}
+        hashes = words.hash()  # from here on, each word of a language once, with its count
+        _, first, times = np.unique(mix(hashes + label.astype(np.uint64)), return_index=True, return_counts=True)
+        label = label[first]
+        self.words = _Table(hashes[first], label, times, n)
+        word, at, left = _places(words.start[first], words.end[first])
+        self.grams = {}
+        for size in range(LONGEST_GRAM, 0, -1):
+            own = word[left >= size]
+            self.grams[size] = _Table(_gram(words, at[left >= size], size), label[own], times[own], n)
 
     def score(self, words) -> np.ndarray:
         """One row for each word, one column for each language."""

@@ -153,7 +153,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("partner")))
     pairs = blocks.select("id", "component", F.least("block", "partner").alias("i"),
                           F.greatest("block", "partner").alias("j"), (F.col("block") > F.col("partner")).alias("second"))
-    links = (texts.join(pairs, "id").groupBy("component", "i", "j")
+    # The table of pairs grows with the corpus, so it is never broadcast.
+    links = (texts.join(pairs.hint("merge"), "id").groupBy("component", "i", "j")
              .applyInArrow(_link(percent), "a long, b long"))
     groups = components(links).withColumnRenamed("node", "class_id")
 

@@ -21,16 +21,20 @@ SAMPLE_DOCS = 1500       # of each label that training uses
 SAMPLE_CHARS = 20_000    # longer texts are not taken into the sample
 BEGINNINGS = (4, 5, 6)   # bytes
 CHAIN = 128              # words; longer texts are several chains
-_BITS = 22
+_BITS = 18
 _EPOCHS = 60
 
 
-def _features(words: Words) -> np.ndarray:
-    """Feature numbers: one column for the word and one for each of its beginnings."""
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Feature numbers, and a check value for each, since features share numbers.
+
+    One column is for the word and one for each of its beginnings.
+    """
     length = words.end - words.start
     keys = [words.hash()] + [mix(words.eight_bytes(words.start, np.minimum(length, n)) + np.uint64(n << 56))
                              for n in BEGINNINGS]
-    return np.stack([(k >> np.uint64(64 - _BITS)).astype(np.int32) for k in keys], 1)
+    keys = np.stack(keys, 1)
+    return (keys >> np.uint64(64 - _BITS)).astype(np.int32), keys.astype(np.uint16)
 
 
 class _Chains:
@@ -104,16 +108,23 @@ def _explaining(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.
     return chosen
 
 
-def fit_tagger(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Feature weights (the last one is the bias) and tag transitions, from labelled texts."""
+def fit_tagger(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Feature weights (the last one is the bias), tag transitions and the check value of each weight's feature."""
     words = split_words(texts, not_letter)
-    features, doc = _features(words), words.text_of()
+    (features, checks), doc = _features(words), words.text_of()
+    seen = np.zeros(1 << _BITS, np.uint16)
     weights, links = np.zeros((1 << _BITS) + 1, np.float32), np.zeros((2, 2), np.float32)
     weights[-1] = -6
     if not len(features):
-        return weights, links
-    chosen = _explaining(features, doc, toxic)
-    tag = chosen[features].any(1) & toxic[doc]
+        return weights, links, seen
+    tag = np.zeros(len(doc), bool)
+    for number in np.flatnonzero(_explaining(features, doc, toxic)).tolist():
+        at, column = np.nonzero(features == number)
+        values, times = np.unique(checks[at, column], return_counts=True)
+        tag[at[checks[at, column] == values[times.argmax()]]] = True
+    tag &= toxic[doc]
+    for own in (~tag, tag):  # toxic features keep the numbers that they share
+        seen[features[own]] = checks[own]
     chains = _Chains(words.counts())
     want_links = np.zeros((2, 2))
     for at, before in zip(chains.steps()[1:], chains.steps()):
@@ -132,15 +143,17 @@ def fit_tagger(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarr
         link_speed += link_slope ** 2
         weights += 0.5 * slope / np.sqrt(speed + 1e-6)
         links += (0.1 * link_slope / np.sqrt(link_speed + 1e-6)).astype(np.float32)
-    return weights, links
+    return weights, links, seen
 
 
-def _tag(weights: np.ndarray, links: np.ndarray):
+def _tag(weights: np.ndarray, links: np.ndarray, seen: np.ndarray):
     def tag(batches):
         for batch in batches:
             for lo, hi in slices(batch.column("text")):
                 words = split_words(batch.column("text").slice(lo, hi - lo), not_letter)
-                score = np.clip(weights[_features(words)].sum(1) + weights[-1], -30, 30)
+                features, checks = _features(words)
+                score = np.where(seen[features] == checks, weights[features], 0).sum(1) + weights[-1]
+                score = np.clip(score, -30, 30).astype(np.float32)
                 chance = _marginals(np.exp(score), _Chains(words.counts()), np.exp(links))
                 best, some = np.zeros(hi - lo), words.counts() > 0
                 if some.any():
@@ -179,6 +192,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         known.where("toxic = 1").orderBy(F.xxhash64("id"), "id").limit(sample_docs))
     sample = texts.join(F.broadcast(chosen), "id").where(F.length("text") <= SAMPLE_CHARS).toArrow()
     sample = sample.sort_by([("id", "ascending")])
-    weights, links = fit_tagger(sample.column("text"), sample.column("toxic").to_numpy() == 1)
-    found = texts.mapInArrow(_tag(weights, links), "id long, score double, spans array<struct<start:long,end:long>>")
+    model = fit_tagger(sample.column("text"), sample.column("toxic").to_numpy() == 1)
+    found = texts.mapInArrow(_tag(*model), "id long, score double, spans array<struct<start:long,end:long>>")
     return found.withColumnRenamed("id", id_col)
