@@ -57,9 +57,10 @@ def exact_sum(c: str | Column) -> Column:
     A double sum depends on the order in which Spark merges partial sums, so
     two evaluations of the same aggregate may differ in the last bit.  Where a
     value is compared for equality with another evaluation (tie lists), the
-    sum must not depend on that order; decimal addition is exact.
+    sum must not depend on that order; decimal addition is exact.  Eighteen
+    places hold every digit of an income of 0.1 or more.
     """
-    return F.sum(col(c).cast("decimal(38,6)")).cast("double")
+    return F.sum(col(c).cast("decimal(38,18)")).cast("double")
 
 
 def exact_mean(c: str | Column) -> Column:

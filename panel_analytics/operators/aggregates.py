@@ -61,15 +61,38 @@ def weighted_mean_by_period_group(panel: DataFrame) -> DataFrame:
             .orderBy(F.col(S.PERIOD).asc_nulls_last(), F.col(S.GROUP).asc_nulls_last()))
 
 
-def group_pivot(panel: DataFrame, groups: Sequence[str] | None = None) -> DataFrame:
+def pivot_columns(groups: Sequence[str | None]) -> dict[str | None, str]:
+    """A column name for each region: its text, with ``_2``, ``_3``... where that is taken.
+
+    Names count as equal when they differ only in case, as Spark and most
+    readers see them.  ``ano`` is taken by the year and ``null`` by rows
+    without a region.
+    """
+    taken, names = {S.PERIOD, "null"}, {}
+    for group in groups:
+        name, n = "null" if group is None else group, 1
+        while group is not None and name.lower() in taken:
+            n += 1
+            name = f"{group}_{n}"
+        taken.add(name.lower())
+        names[group] = name
+    return names
+
+
+def group_pivot(panel: DataFrame, groups: Sequence[str | None] | None = None) -> DataFrame:
     """Mean income with one row per year and one column per region.
 
-    Pass ``groups`` to fix the columns; otherwise Spark discovers the distinct
-    regions in a small extra job.  Cells without rows are null.
+    Pass ``groups`` to fix the columns; otherwise the distinct regions are
+    found in a small extra job, in text order.  :func:`pivot_columns` names the
+    columns.  Cells without rows are null.
     """
-    grouped = panel.groupBy(S.PERIOD)
-    pivoted = grouped.pivot(S.GROUP, list(groups)) if groups is not None else grouped.pivot(S.GROUP)
-    return pivoted.agg(mean(S.AMOUNT)).orderBy(S.PERIOD)
+    means = panel.groupBy(S.PERIOD, S.GROUP).agg(mean(S.AMOUNT).alias(S.AMOUNT))
+    if groups is None:
+        groups = [row[0] for row in panel.select(S.GROUP).distinct().orderBy(F.col(S.GROUP).asc_nulls_last()).collect()]
+    cells = [F.max(F.when(F.col(S.GROUP).eqNullSafe(F.lit(group)), F.col(S.AMOUNT))).alias(name)
+             for group, name in pivot_columns(groups).items()]
+    years = means.groupBy(S.PERIOD)
+    return (years.agg(*cells) if cells else means.select(S.PERIOD).distinct()).orderBy(S.PERIOD)
 
 
 def mean_by_group_latest(panel: DataFrame) -> DataFrame:

@@ -40,13 +40,12 @@ def kpi_summary(panel: DataFrame) -> DataFrame:
         F.col("bottom.uf").alias("bottom_uf"), F.col("bottom.renda").alias("bottom_renda"))
 
 
-def _state_partials(df: DataFrame, keys: list[str], exact: bool = False) -> DataFrame:
-    """Per-key row count and sums; ``exact`` sums incomes so that re-evaluation gives identical values."""
+def _state_partials(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per-key row count and sums; incomes are summed exactly, so row order never breaks a tie."""
     a = F.col(S.AMOUNT).cast("double")
     w = F.col(S.WEIGHT).cast("double")
     return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), (exact_sum(a) if exact else F.sum(a)).alias("_s"),
-        F.sum(a * w).alias("_aw"), F.sum(w).alias("_w"))
+        F.count(F.lit(1)).alias("_n"), exact_sum(a).alias("_s"), F.sum(a * w).alias("_aw"), F.sum(w).alias("_w"))
 
 
 def _cards(best_max, best_min) -> list:
@@ -70,7 +69,7 @@ def overview_kpis(panel: DataFrame) -> DataFrame:
     """
     # The best means come from a separate subquery over the same partials, so
     # incomes are summed exactly for the equality test to be reliable.
-    partials = _state_partials(latest_slice(panel), [S.ENTITY], exact=True)
+    partials = _state_partials(latest_slice(panel), [S.ENTITY])
     named_means = partials.where(F.col(S.ENTITY).isNotNull()).select((F.col("_s") / F.col("_n")).alias("m"))
     best_max = named_means.select(F.max("m")).scalar()
     best_min = named_means.select(F.min("m")).scalar()
@@ -91,7 +90,7 @@ def measures_by(panel: DataFrame, by: str | Sequence[str] = S.GROUP, where: Colu
     if not keys:
         cards = overview_kpis(panel)
         return cards.select(latest_period_value(panel).cast("int").alias("ultimo_ano"), "*")
-    partials = _state_partials(panel, [*keys, S.PERIOD, S.ENTITY])
+    partials = _state_partials(panel, [*keys, S.PERIOD, S.ENTITY])  # exact, so that ties are found
     per_group = Window.partitionBy(*keys)
     latest = (partials.withColumn("_last", F.max(S.PERIOD).over(per_group))
               .where(F.col(S.PERIOD) == F.col("_last")))

@@ -14,6 +14,8 @@ doubled or lost.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panel_analytics import schema as S
@@ -34,11 +36,11 @@ def refresh_from_deliveries(lines: DataFrame, out_dir: str) -> DataFrame:
     report.write.mode("overwrite").parquet(f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report")
 
-    C.write_clean_files(C.clean_file_lines(lines, report, prepared), f"{out_dir}/files", "overwrite",
-                        largest_file_lines=C.largest_file(report))
+    C.write_clean_files(C.clean_file_lines(lines, report, prepared), f"{out_dir}/files", "overwrite")
 
     rows = C.panel_rows_from_clean(prepared, report).select(*PANEL_COLUMNS)
-    rows.write.mode("overwrite").partitionBy(S.PERIOD).parquet(f"{out_dir}/panel")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(S.PERIOD).parquet(f"{out_dir}/panel"))
     table = spark.read.parquet(f"{out_dir}/panel").select(*PANEL_COLUMNS)
 
     run_sql_analysis_overwrite(table, f"{out_dir}/analyses")
@@ -48,7 +50,7 @@ def refresh_from_deliveries(lines: DataFrame, out_dir: str) -> DataFrame:
 def run_sql_analysis_overwrite(table: DataFrame, out_dir: str) -> None:
     """The five SQL analyses, each written to its own folder under ``out_dir``."""
     spark = table.sparkSession
-    view = "income_panel_refresh"
+    view = f"income_panel_{uuid.uuid4().hex[:8]}"
     table.createOrReplaceTempView(view)
     try:
         for name, df in sql_analyses(spark, view).items():

@@ -9,6 +9,7 @@ that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 import uuid
@@ -96,7 +97,7 @@ def table_path(data_dir: str, name: str) -> str:
 OWNER_MARKER = "_PANEL_ANALYTICS_OWNER"
 
 
-def claim_folder(spark: SparkSession, path: str, owner: str) -> None:
+def claim_folder(spark: SparkSession, path: str, owner: str, beside: bool = False) -> None:
     """Make ``path`` a working folder of job ``owner``, or confirm it already is one.
 
     A job that rewrites its own step or batch folders inside ``path`` (to
@@ -104,26 +105,28 @@ def claim_folder(spark: SparkSession, path: str, owner: str) -> None:
     is created with an owner marker; an existing one is accepted only when it
     carries the same owner's marker.  Any other existing folder is refused,
     so a job never replaces files it did not write.
+
+    With ``beside`` the marker stands next to the folder, for jobs that
+    replace the folder as a whole: it then survives a stop during the write.
     """
+    marker_path = f"{path.rstrip('/')}{OWNER_MARKER}" if beside else f"{path.rstrip('/')}/{OWNER_MARKER}"
     try:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
     except Exception:  # a Spark Connect session: only local folders can be checked here
-        _claim_local_folder(path, owner)
+        _claim_local_folder(path, marker_path, owner)
         return
-    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder, marker = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(marker_path)
     fs = folder.getFileSystem(conf)
-    marker = jvm.org.apache.hadoop.fs.Path(folder, OWNER_MARKER)
-    if not fs.exists(folder):
-        fs.mkdirs(folder)
-        _write_marker(fs, marker, owner)
-        return
     if fs.exists(marker):
         stream = fs.open(marker)
         found = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         stream.close()
         if found == owner:
             return
+    elif not fs.exists(folder):
+        _write_marker(fs, marker, owner)
+        return
     raise ValueError(f"{path} exists and was not created by the {owner} job; choose a new folder")
 
 
@@ -133,35 +136,32 @@ def _write_marker(fs, marker, owner: str) -> None:
     out.close()
 
 
-def remark_folder(spark: SparkSession, path: str, owner: str) -> None:
-    """Write the owner marker again after a write replaced the folder's content."""
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-    except Exception:  # a Spark Connect session: local folders only
-        local = path[len("file:"):] if path.startswith("file:") else path
-        with open(os.path.join(local, OWNER_MARKER), "w") as fh:
-            fh.write(owner)
-        return
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    _write_marker(folder.getFileSystem(conf), jvm.org.apache.hadoop.fs.Path(folder, OWNER_MARKER), owner)
-
-
-def _claim_local_folder(path: str, owner: str) -> None:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    marker = os.path.join(local, OWNER_MARKER)
-    if not os.path.exists(local):
-        os.makedirs(local)
-        with open(marker, "w") as fh:
-            fh.write(owner)
-        return
+def _claim_local_folder(path: str, marker_path: str, owner: str) -> None:
+    local, marker = path.removeprefix("file:"), marker_path.removeprefix("file:")
     if os.path.exists(marker):
         with open(marker) as fh:
             if fh.read() == owner:
                 return
+    elif not os.path.exists(local):
+        os.makedirs(os.path.dirname(marker), exist_ok=True)
+        with open(marker, "w") as fh:
+            fh.write(owner)
+        return
     raise ValueError(f"{path} exists and was not created by the {owner} job; choose a new folder")
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders that match ``pattern`` and hold a completed write."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:  # a Spark Connect session: local folders only
+        found = glob.glob(f"{pattern.removeprefix('file:')}/_SUCCESS")
+        return [os.path.basename(os.path.dirname(path)) for path in found]
+    marks = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    return [mark.getPath().getParent().getName() for mark in marks.getFileSystem(conf).globStatus(marks) or []]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local folders only for Spark Connect)."""
     try:

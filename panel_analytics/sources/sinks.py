@@ -2,8 +2,8 @@
 
 Writers never delete a folder they did not write: by default the target
 must not exist.  With ``replace=True`` a writer first claims the folder (it
-must be new or carry this writer's owner marker), replaces the earlier
-content it wrote there and marks it again.  The jobs write every run into a
+must be new or have this writer's owner marker beside it) and then replaces
+the earlier content it wrote there, also after a stop part way.  The jobs write every run into a
 new folder under the session's shared working folder.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panel_analytics import schema as S
-from panel_analytics.session import claim_folder, remark_folder
+from panel_analytics.session import claim_folder
 
 # Keep text exactly as stored: no trimming on write or read.
 _CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
@@ -44,9 +44,8 @@ def csv_sink(df: DataFrame, path: str, replace: bool = False) -> None:
     content of a folder this sink wrote before (and refuses any other folder).
     """
     if replace:
-        claim_folder(df.sparkSession, path, "csv_sink")
+        claim_folder(df.sparkSession, path, "csv_sink", beside=True)
         df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
-        remark_folder(df.sparkSession, path, "csv_sink")
     else:
         df.write.options(**_CSV_OPTIONS).csv(path)
 
@@ -117,9 +116,8 @@ def store_by_year(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     spread = positioned.repartitionByRange(F.col(S.PERIOD), F.col("__position")).drop("__position")
     writer = spread.write.partitionBy(S.PERIOD)
     if replace:
-        claim_folder(spark, path, "store_by_year")
-        writer.mode("overwrite").parquet(path)
-        remark_folder(spark, path, "store_by_year")
+        claim_folder(spark, path, "store_by_year", beside=True)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     else:
         writer.parquet(path)
     return spark.read.parquet(path)

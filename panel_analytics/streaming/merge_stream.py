@@ -26,14 +26,20 @@ from panel_analytics.operators.merge import (
     event_versions,
     winning_versions,
 )
-from panel_analytics.session import claim_folder, path_exists
+from panel_analytics.session import claim_folder, finished_folders
 from panel_analytics.streaming.common import read_table_stream, run_until_caught_up
 
 
-def changes_writer(out_dir: str):
+COMPACT_EVERY = 5  # batches, so that the stored panel follows the stream
+
+
+def changes_writer(out_dir: str, base: DataFrame | None = None):
+    """Store each batch's winning versions; with ``base``, also fold them into the panel now and then."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         (winning_versions(event_versions(batch))
          .write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}"))
+        if base is not None and batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact(base, out_dir)
     return apply
 
 
@@ -43,7 +49,7 @@ def stream_merge(base: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
     # An empty batch before the first one, so the change log always has a schema.
     empty = events.sparkSession.createDataFrame([], events.schema)
     changes_writer(out_dir)(empty, -1)
-    run_until_caught_up(events.writeStream.foreachBatch(changes_writer(out_dir)), f"{out_dir}/checkpoint")
+    run_until_caught_up(events.writeStream.foreachBatch(changes_writer(out_dir, base)), f"{out_dir}/checkpoint")
     return compact(base, out_dir)
 
 
@@ -56,12 +62,11 @@ def _pending_versions(base: DataFrame, out_dir: str) -> tuple[DataFrame, int, bo
     spark = base.sparkSession
     changes = spark.read.parquet(f"{out_dir}/changes")
     last_batch = changes.agg(F.max("batch_id")).first()[0]
-    state_dir = f"{out_dir}/state"
-    if not path_exists(spark, state_dir):
+    finished = [int(name.split("=")[1]) for name in finished_folders(spark, f"{out_dir}/state/upto_batch=*")]
+    if not finished:
         return base_versions(base).unionByName(changes.drop("batch_id")), last_batch, True
-    states = spark.read.parquet(state_dir)
-    done = states.agg(F.max("upto_batch")).first()[0]
-    latest = states.where(F.col("upto_batch") == done).drop("upto_batch")
+    done = max(finished)
+    latest = spark.read.parquet(f"{out_dir}/state/upto_batch={done}")
     newer = changes.where(F.col("batch_id") > done).drop("batch_id")
     return latest.unionByName(newer), last_batch, done < last_batch
 
@@ -76,12 +81,15 @@ def current_view(base: DataFrame, out_dir: str) -> DataFrame:
 
 
 def compact(base: DataFrame, out_dir: str) -> DataFrame:
-    """Fold the stored change batches into a new state and return the current panel."""
+    """Fold the stored change batches into a new state and return the current panel.
+
+    A state that a stopped run left unfinished is written anew.
+    """
     spark = base.sparkSession
     versions, last_batch, needed = _pending_versions(base, out_dir)
     target = f"{out_dir}/state/upto_batch={last_batch}"
     if needed:
-        winning_versions(versions).write.parquet(target)
+        winning_versions(versions).write.mode("overwrite").parquet(target)
     return current_from_state(spark.read.parquet(target))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
 from panel_analytics.functions.duckdb_statements import PANEL
-from panel_analytics.functions.expressions import sorted_join
+from panel_analytics.functions.expressions import exact_sum, sorted_join
 from panel_analytics.operators.panel import valid_panel
 from panel_analytics.operators.quality import QUARANTINE, route_rows
 from panel_analytics.session import claim_folder
@@ -28,7 +28,7 @@ from panel_analytics.streaming.common import (
 def _sums():
     a = F.col(S.AMOUNT).cast("double")
     w = F.col(S.WEIGHT).cast("double")
-    return [F.count(F.lit(1)).alias("_n"), F.sum(a).alias("_s"), F.sum(a * w).alias("_aw"),
+    return [F.count(F.lit(1)).alias("_n"), exact_sum(a).alias("_s"), F.sum(a * w).alias("_aw"),
             F.sum(w).alias("_w")]
 
 

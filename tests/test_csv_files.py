@@ -99,8 +99,9 @@ def test_clean_files_are_written_only_for_passing_files(spark, scratch):
                              "renda_total_estimada": "4515.00"}
 
 
-def test_a_large_file_is_written_in_parts_that_each_start_with_the_header(spark, scratch):
-    # Made-up file of 500 rows, written with eight range pieces.
+def test_a_large_file_is_written_in_parts_that_each_start_with_the_header(spark, scratch, monkeypatch):
+    # Made-up file of 500 rows, written in parts of 70 lines.
+    monkeypatch.setattr(C, "LINES_PER_PART", 70)
     rows = [("big.csv", 1, "ano,uf,regiao,renda_media,populacao,salario_minimo")]
     rows += [("big.csv", i, f"2020,AA,N,{100 + i}.5,{i},1000") for i in range(2, 502)]
     df = spark.createDataFrame(rows, "arquivo string, linha int, texto string")
@@ -109,7 +110,6 @@ def test_a_large_file_is_written_in_parts_that_each_start_with_the_header(spark,
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        # No size given: the split path, as for a file larger than one task takes.
         C.write_clean_files(C.clean_file_lines(df, report, prepared), f"{scratch}/out")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
@@ -130,7 +130,6 @@ def test_a_large_file_is_written_in_parts_that_each_start_with_the_header(spark,
 def test_small_files_are_written_one_part_each(spark, scratch):
     df = spark.createDataFrame(made_up_rows(), "arquivo string, linha int, texto string")
     report, prepared = C.file_checks(df)
-    C.write_clean_files(C.clean_file_lines(df, report, prepared), f"{scratch}/small",
-                        largest_file_lines=C.largest_file(report))
+    C.write_clean_files(C.clean_file_lines(df, report, prepared), f"{scratch}/small")
     folder = f"{scratch}/small/arquivo=a.csv"
     assert len([p for p in os.listdir(folder) if p.startswith("part-")]) == 1

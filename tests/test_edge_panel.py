@@ -10,6 +10,8 @@ from panel_analytics.operators import panel as P
 from panel_analytics.operators import ranking as R
 from panel_analytics.operators import trend as TR
 from panel_analytics.operators import etl as E
+from panel_analytics import schema as S
+from panel_analytics.streaming import panel_streams as PS
 
 from tests.edge_panel import edge_panel
 
@@ -153,3 +155,24 @@ def test_regional_shares_sum_to_one_each_year(panel):
     assert all(p == approx(1.0) and r == approx(1.0) for p, r in by_year.values())
     shares = {(a, g): s for a, g, s, _ in rows(A.regional_shares(panel))}
     assert shares[(2020, "G1")] == approx(40 / 100)
+
+
+def test_pivot_names_stay_apart_when_case_is_ignored(spark, panel, scratch):
+    # Made-up region names that differ in case only, repeat the year's name, or are missing.
+    names = ["Vale", "vale", "VALE", "ANO", "null", None]
+    rows_ = panel.limit(1).crossJoin(spark.createDataFrame([(n,) for n in names], "nome string"))
+    pivot = A.group_pivot(rows_.withColumn("regiao", F.col("nome")))
+    pivot.write.parquet(f"{scratch}/pivot")
+    columns = spark.read.parquet(f"{scratch}/pivot").columns
+    assert columns == ["ano", "ANO_2", "VALE", "Vale_2", "null_2", "vale_3", "null"]
+
+
+def test_ties_do_not_depend_on_row_order(spark):
+    # Made-up incomes whose double sums differ in the last bit when added in another order.
+    rows_ = [(i, 1, 2020, uf, "N", x, 5, 900, None, None, None) for i, (uf, x) in enumerate(
+        [("AA", 0.1), ("AA", 0.2), ("AA", 0.3), ("BB", 0.3), ("BB", 0.2), ("BB", 0.1), ("CC", 0.2000000001)])]
+    panel = P.valid_panel(spark.createDataFrame(rows_, S.AREA_INCOME_SCHEMA).coalesce(1))
+    assert rows(M.measures_by(panel))[0][-2:] == ("CC", "AA, BB")
+    assert rows(M.overview_kpis(panel))[0][-2:] == ("CC", "AA, BB")
+    assert rows(PS.overview_from_state(PS.overview_state(panel)))[0][-2:] == ("CC", "AA, BB")
+    assert rows(R.bottom_entity_with_ties(panel))[0][0] == "AA, BB"

@@ -171,3 +171,11 @@ def test_current_view_reflects_batches_before_compaction(spark, data_root, scrat
     assert_rows_close(current_view(base, out).collect(), current_panel(base, first).collect())
     changes_writer(out)(second, 1)
     assert_rows_close(current_view(base, out).collect(), current_panel(base, events).collect())
+
+
+def test_a_half_written_state_is_written_anew(spark, scratch):
+    from panel_analytics.streaming.merge_stream import changes_writer, compact
+    base, events = made_up_feed(spark)
+    changes_writer(f"{scratch}/out")(events, 0)
+    os.makedirs(f"{scratch}/out/state/upto_batch=0/_temporary")
+    assert_rows_close(compact(base, f"{scratch}/out").collect(), current_panel(base, events).collect())

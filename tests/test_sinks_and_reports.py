@@ -180,3 +180,13 @@ def test_queries_agree_on_a_copy_stored_by_year(spark, odd, scratch):
         assert_rows_close(op(P.valid_panel(stored)).collect(), op(P.valid_panel(rows)).collect(), ordered=True)
     assert_rows_close(P.latest_slice(P.valid_panel(stored)).select(*rows.columns).collect(),
                       P.latest_slice(P.valid_panel(rows)).collect())
+
+
+def test_replacing_works_after_a_stop_part_way(spark, odd, scratch):
+    rows = P.valid_panel(area_income(spark, odd)).select(*S.PANEL_COLUMNS).limit(4)
+    for write, name in ((sinks.csv_sink, "csv"), (sinks.store_by_year, "by_year")):
+        write(rows, f"{scratch}/{name}", replace=True)
+        os.rename(f"{scratch}/{name}", f"{scratch}/{name}-gone")  # a stop after the old content went
+        os.makedirs(f"{scratch}/{name}/_temporary")
+        write(rows, f"{scratch}/{name}", replace=True)
+    assert sinks.csv_scan_typed(spark, f"{scratch}/csv").count() == 4
