@@ -44,18 +44,18 @@ class _Model:
     """
 
     def __init__(self, lanes: int, n_ids: int):
-        self.last = np.zeros((2, lanes), np.int32)
+        self.older = self.newer = np.zeros(lanes, np.int32)
         self.n_ids = n_ids
         self.tables = [np.zeros(1 << _ORDER_2_BITS, np.int32), np.zeros(n_ids, np.int32)]
         self.wins = np.tile(np.array([2, 2, 4, 1], np.int64), 128)
-        self.counts = np.zeros(n_ids, np.int64)
+        self.counts, self.uncounted = np.zeros(n_ids, np.int64), []
         self.step = self.refresh_at = 0
 
     def predict(self) -> None:
         if self.step >= self.refresh_at:
             self._refresh()
             self.refresh_at = self.step + 1 + min(self.step // 4, 24)
-        older, newer = self.last
+        older, newer = self.older, self.newer
         mixed = older.view(np.uint32) * np.uint32(0x2F0B4C47) + newer.view(np.uint32) * np.uint32(0x9E3779B1)
         self.at = [mixed >> np.uint32(32 - _ORDER_2_BITS), newer]
         self.found = [table.take(at) for table, at in zip(self.tables, self.at)]
@@ -66,6 +66,9 @@ class _Model:
 
     def _refresh(self) -> None:
         """Turn the counts so far into shares: 12 bits for the orders, 20 bits for the id within its order."""
+        if self.uncounted:
+            self.counts += np.bincount(np.concatenate(self.uncounted), minlength=self.n_ids)
+            self.uncounted = []
         wins = self.wins.reshape(128, 4)
         share = wins * 4088 // wins.sum(1, keepdims=True) + 1
         share[:, _KNOWN] += 4096 - share.sum(1)
@@ -76,7 +79,8 @@ class _Model:
             known = np.sort(np.argsort(-self.counts, kind="stable")[:1 << 15])
         self.known = np.zeros(self.n_ids, bool)
         self.known[known] = True
-        self.id_share, self.id_start = np.ones(self.n_ids, np.int64), np.arange(self.n_ids)
+        self.id_share, self.id_start = np.ones(self.n_ids + 1, np.int64), np.arange(self.n_ids + 1)
+        self.id_share[-1], self.id_start[-1] = 1 << 20, 0  # of an id that its order alone tells
         self.slots = np.zeros(1 << 16, np.int32)
         if len(known):
             counts = self.counts[known]
@@ -88,33 +92,45 @@ class _Model:
 
     def part(self, ids: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each id's part of the probability, in units of 2**-32."""
-        cell, whole = self.state + order, order < _KNOWN
-        share = self.order_share.take(cell)
-        inner, offset = self.id_share.take(ids), self.id_start.take(ids)
-        inner[whole], offset[whole] = 1 << 20, 0
+        cell = self.state + order
+        share, within = self.order_share.take(cell), np.where(order < _KNOWN, self.n_ids, ids)
+        inner, offset = self.id_share.take(within), self.id_start.take(within)
         start = (self.order_start.take(cell) << 20) + share * offset
         return start.view(np.uint64), (share * inner).view(np.uint64)
 
     def learn(self, ids: np.ndarray, order: np.ndarray) -> None:
         self.wins += np.bincount(self.state + order, minlength=512)
-        np.add.at(self.counts, ids, 1)
+        self.uncounted.append(ids)
         fresh = ids << 3
         for table, at, found, trust, guess in zip(self.tables, self.at, self.found, self.trusts, self.guesses):
             wrong = np.where(trust > 1, found - (trust + 1 >> 1), fresh)
             table[at] = np.where(guess == ids, found + (trust < 7), wrong)
-        self.last = np.stack([self.last[1], ids])
+        self.older, self.newer = self.newer, ids
         self.step += 1
 
+    def keep(self, lanes: int) -> None:
+        """Go on with the first lanes only."""
+        self.older, self.newer = self.older[:lanes], self.newer[:lanes]
+
 
 def _lengths(n: int) -> np.ndarray:
     lanes = max(1, min(LANES, n // LANE_IDS))
     return np.full(lanes, n // lanes) + (np.arange(lanes) < n % lanes)
 
 
-def _rows(length: np.ndarray) -> np.ndarray:
-    """Where each id of a block stands when all lanes' first ids come first, then all second ones."""
-    lane = np.repeat(np.arange(len(length)), length)
-    return (np.arange(len(lane)) - (np.cumsum(length) - length)[lane]) * len(length) + lane
+def _by_step(ids: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The ids of a block with a row for each step and a column for each lane."""
+    steps, longest = int(length[0]), int((length == length[0]).sum())
+    rows, cut = np.zeros((steps, len(length)), np.int32), steps * longest
+    rows[:, :longest] = ids[:cut].reshape(longest, steps).T
+    rows[:-1, longest:] = ids[cut:].reshape(len(length) - longest, steps - 1).T
+    return rows
+
+
+def _by_lane(rows: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """What ``_by_step`` was given."""
+    longest = int((length == length[0]).sum())
+    return np.concatenate([rows[:, :longest].T.ravel(), rows[:-1, longest:].T.ravel()])
 
 
 def encode(ids: np.ndarray) -> bytes:
@@ -125,8 +141,7 @@ def encode(ids: np.ndarray) -> bytes:
     if ids.min() < 0 or ids.max() >= MOST_IDS:
         raise ValueError(f"ids must lie between 0 and {MOST_IDS - 1}")
     n_ids, length = int(ids.max()) + 1, _lengths(len(ids))
-    rows = np.zeros(length[0] * len(length), np.int32)
-    rows[_rows(length)] = ids
+    rows = _by_step(ids, length)
     model = _Model(len(length), n_ids)
     low, width = np.zeros(len(length), np.uint64), np.full(len(length), 0xFFFFFFFFFFFFFFFF, np.uint64)
     lanes, words = [], []
@@ -135,8 +150,9 @@ def encode(ids: np.ndarray) -> bytes:
         if live < len(low):  # the last step of the longer lanes: the others end here
             lanes.append(np.arange(live, len(low)))
             words.append(_ending(low[live:]))
-            low, width, model.last = low[:live], width[:live], model.last[:, :live]
-        now = rows[step * len(length):step * len(length) + live]
+            low, width = low[:live], width[:live]
+            model.keep(live)
+        now = rows[step, :live]
         model.predict()
         right = [(guess == now).view(np.uint8) for guess in model.guesses]
         order = _ORDER.take((right[0] << 2) + (right[1] << 1) + model.known.take(now))
@@ -154,7 +170,7 @@ def encode(ids: np.ndarray) -> bytes:
         model.learn(now, order)
     lanes.append(np.arange(len(low)))
     words.append(_ending(low))
-    lane, word = np.concatenate(lanes), np.concatenate(words)
+    lane, word = np.concatenate(lanes).astype(np.uint16), np.concatenate(words)  # short numbers sort faster
     sizes = np.bincount(lane, minlength=len(length)).astype("<u4")
     return (struct.pack("<4sIII", _MAGIC, len(ids), n_ids, zlib.crc32(ids.astype("<u4").tobytes()))
             + sizes.tobytes() + word[np.argsort(lane, kind="stable")].astype("<u4").tobytes())
@@ -188,11 +204,12 @@ def decode(block: bytes) -> np.ndarray:
     every = np.arange(n_lanes)
     code = (take(every) << _WORD) | take(every)  # less low: only the distance matters
     low, width = np.zeros(n_lanes, np.uint64), np.full(n_lanes, 0xFFFFFFFFFFFFFFFF, np.uint64)
-    model, out = _Model(n_lanes, n_ids), np.zeros(length[0] * n_lanes, np.int32)
+    model, out = _Model(n_lanes, n_ids), np.zeros((length[0], n_lanes), np.int32)
     for step in range(length[0]):
         live = n_lanes if step < length[-1] else int((length > step).sum())
         if live < len(low):
-            low, width, code, model.last = low[:live], width[:live], code[:live], model.last[:, :live]
+            low, width, code = low[:live], width[:live], code[:live]
+            model.keep(live)
         model.predict()
         unit = width >> _WORD
         place = np.minimum((code - low) // unit, _LOW).astype(np.int64)
@@ -201,10 +218,9 @@ def decode(block: bytes) -> np.ndarray:
                  + (slot >= model.fourth.take(model.state))).astype(np.int32)
         cell = model.state + order
         inner = (place - (model.order_start.take(cell) << 20)) // model.order_share.take(cell)
-        now = np.where(order == _ORDER_2, model.guesses[0], model.guesses[1])
-        rest = np.flatnonzero(order >= _KNOWN)
-        inner = inner[rest]
-        now[rest] = np.where(order[rest] == _KNOWN, model.slots[inner >> 4 & 0xFFFF], np.minimum(inner, n_ids - 1))
+        guess = np.where(order == _ORDER_2, model.guesses[0], model.guesses[1])
+        other = np.where(order == _KNOWN, model.slots.take(inner >> 4 & 0xFFFF), np.minimum(inner, n_ids - 1).astype(np.int32))
+        now = np.where(order < _KNOWN, guess, other)
         start, size = model.part(now, order)
         low = low + unit * start
         width = np.maximum(unit * size, np.uint64(1))
@@ -214,9 +230,9 @@ def decode(block: bytes) -> np.ndarray:
             width[short] = np.minimum(width[short], _LOW - (at_low & _LOW) + np.uint64(1)) << _WORD
             low[short] = at_low << _WORD
             code[short] = (code[short] << _WORD) | take(short)
-        out[step * n_lanes:step * n_lanes + live] = now
+        out[step, :live] = now
         model.learn(now, order)
-    out = out[_rows(length)]
+    out = _by_lane(out, length)
     if zlib.crc32(out.astype("<u4").tobytes()) != crc:
         raise ValueError("a block of coded ids fails its checksum")
     return out

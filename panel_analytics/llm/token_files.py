@@ -9,6 +9,7 @@ other.  Parts and blocks follow the order that was asked for.
 
 from __future__ import annotations
 
+import os
 import sys
 import zlib
 
@@ -20,10 +21,11 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from panel_analytics.llm import range_coder
-from panel_analytics.llm.words import slices, split_words
+from panel_analytics.llm.words import Words, is_space, slices, split_words
 
 BLOCK_IDS = 2_000_000  # a block is closed at this size; only a longer document exceeds it
 KNOWN_WORDS = 600_000  # that a Python worker keeps with their ids
+SLICE_BYTES = 4 << 20  # of text tokenised at once: more share a look at each distinct word
 
 _BLOCKS = "part int, block long, doc_ids array<long>, lengths array<long>, ids binary"
 
@@ -34,10 +36,11 @@ def _worker_cache(name: str) -> dict:
 
 
 class _WordTokenizer:
-    """Tokenises texts word by word, each distinct word once.
+    """Tokenises texts piece by piece, each distinct piece once.
 
-    Valid for tokenizers that never join characters across ASCII white space
-    and drop it, which ``drops_space`` tests; others get whole texts.
+    A piece ends at white space and where another sign follows an ASCII letter.
+    Valid for tokenizers that drop ASCII white space and join nothing across
+    these ends, which ``splits_pieces`` tests; others get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -45,11 +48,24 @@ class _WordTokenizer:
         key = zlib.crc32(definition.encode())
         if kept.get("key") != key:
             kept.clear()
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
             tokenizer = Tokenizer.from_str(definition)
             tokenizer.no_padding()
             tokenizer.no_truncation()
-            kept.update(key=key, tokenizer=tokenizer, words={}, by_word=drops_space(tokenizer))
-        self.tokenizer, self.words, self.by_word = kept["tokenizer"], kept["words"], kept["by_word"]
+            kept.update(key=key, tokenizer=tokenizer, words={}, by_piece=splits_pieces(tokenizer))
+        self.tokenizer, self.words, self.by_piece = kept["tokenizer"], kept["words"], kept["by_piece"]
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.cuts_before = np.array([i < 128 and not chr(i).isalpha() and chr(i) not in special for i in range(256)])
+
+    def _pieces(self, texts: pa.Array) -> Words:
+        words = split_words(texts, lower=False)
+        data = words.data[:-8]
+        letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+        cuts = letter[:-1] & self.cuts_before[data[1:]] & ~is_space(data[1:])
+        cuts[words.bounds[(words.bounds > 0) & (words.bounds < len(data))] - 1] = False  # texts end here anyway
+        cuts = np.flatnonzero(cuts) + 1
+        start, end = (np.sort(np.concatenate((at, cuts)), kind="stable") for at in (words.start, words.end))
+        return Words(words.data, words.bounds, start, end, np.searchsorted(start, words.bounds))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -57,10 +73,10 @@ class _WordTokenizer:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the number of ids of each."""
-        if not self.by_word:
+        if not self.by_piece:
             coded = self._encode(texts.fill_null("").to_pylist())
             return np.frombuffer(b"".join(coded), np.int32), np.array([len(x) // 4 for x in coded], np.int64)
-        words = split_words(texts, lower=False)
+        words = self._pieces(texts)
         hashes, first, which = np.unique(words.hash(), return_index=True, return_inverse=True)
         keys, known = hashes.tolist(), self.words
         new = [i for i, key in enumerate(keys) if key not in known]
@@ -80,11 +96,12 @@ class _WordTokenizer:
         return flat[at], np.diff(ends[words.first])
 
 
-def drops_space(tokenizer: Tokenizer) -> bool:
-    """Whether words can be tokenised on their own, tried on a text with all kinds of white space."""
-    words = ["It's", "A", "(test),", "don't", "3.5", "éa", "...", "ß", "the", "12th"]
-    together = tokenizer.encode(" \t".join(words) + "\n\n" + "\r\n".join(words) + "\x0b", add_special_tokens=False).ids
-    apart = [i for word in words for i in tokenizer.encode(word, add_special_tokens=False).ids]
+def splits_pieces(tokenizer: Tokenizer) -> bool:
+    """Whether pieces can be tokenised on their own, tried on a text with all kinds of white space and signs."""
+    words = [["It", "'s"], ["A"], ["(test", "),"], ["don", "'t"], ["3.5"], ["éa", "..."], ["ß"], ["x", "_1y", "-z", "!'s"], ["the"], ["12th"]]
+    whole = ["".join(word) for word in words]
+    together = tokenizer.encode(" \t".join(whole) + "\n\n" + "\r\n".join(whole) + "\x0b", add_special_tokens=False).ids
+    apart = [i for word in words for piece in word for i in tokenizer.encode(piece, add_special_tokens=False).ids]
     return together == apart + apart
 
 
@@ -102,7 +119,7 @@ def _write(definition: str, end_id: int):
                 ["part", "block", "doc_ids", "lengths", "ids"])
 
         for batch in batches:
-            for lo, hi in slices(batch.column("text")):
+            for lo, hi in slices(batch.column("text"), SLICE_BYTES):
                 part = batch.column("part")[lo].as_py()
                 found, size = tokenize(batch.column("text").slice(lo, hi - lo))
                 ids.append(np.insert(found, np.cumsum(size), end_id))
