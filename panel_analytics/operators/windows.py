@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panel_analytics.session import new_run_dir
+
 
 def balanced_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                  out: str, partitions: int | None = None) -> DataFrame:
@@ -33,7 +35,11 @@ def balanced_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     # Without a fixed count, adaptive execution sizes the pieces to the data;
     # merged pieces are adjacent ranges, so piece ids stay in sort order.
     ranged = tied.repartitionByRange(partitions, *range_cols) if partitions else tied.repartitionByRange(*range_cols)
-    pieces = ranged.withColumn("__lag_piece", F.spark_partition_id())
+    # Where a piece ends depends on a sample.  The rows are stored with their
+    # piece, so that the lag and the repair table see the same pieces.
+    path = new_run_dir(df.sparkSession, "lag-pieces")
+    ranged.withColumn("__lag_piece", F.spark_partition_id()).write.parquet(path)
+    pieces = df.sparkSession.read.parquet(path)
 
     in_piece = Window.partitionBy(*keys, "__lag_piece").orderBy(*order_cols)
     lagged = (pieces.withColumn(out, F.lag(value).over(in_piece))

@@ -49,7 +49,7 @@ def etl_clean(spark: SparkSession, src: str, dst: str, replace: bool = False,
     """
     if dst.rstrip("/") == src.rstrip("/"):
         raise ValueError("the destination must differ from the source")
-    df = E.normalize_columns(sinks.csv_scan_inferred(spark, src))
+    df = E.normalize_columns(sinks.csv_scan_inferred(spark, src, own=False))
     validate_panel(df, lo, hi)
     cleaned = E.derive_ratio(df).withColumn(S.TOTAL, derived_total())
     sinks.csv_sink(cleaned, dst, replace)

@@ -23,6 +23,7 @@ from panel_analytics.operators import csv_files as C
 from panel_analytics.operators.aggregates import national_trend
 from panel_analytics.plans.sql_analysis import sql_analyses
 from panel_analytics.session import claim_folder, new_run_dir
+from panel_analytics.sources.sinks import arranged_by
 from panel_analytics.sources.tables import raw_csv_lines
 
 PANEL_COLUMNS = [S.PERIOD, S.ENTITY, S.GROUP, S.AMOUNT, S.WEIGHT, S.BASELINE]
@@ -39,7 +40,7 @@ def refresh_from_deliveries(lines: DataFrame, out_dir: str) -> DataFrame:
     C.write_clean_files(C.clean_file_lines(lines, report, prepared), f"{out_dir}/files", "overwrite")
 
     rows = C.panel_rows_from_clean(prepared, report).select(*PANEL_COLUMNS)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (arranged_by(rows, S.PERIOD).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(S.PERIOD).parquet(f"{out_dir}/panel"))
     table = spark.read.parquet(f"{out_dir}/panel").select(*PANEL_COLUMNS)
 

@@ -44,6 +44,24 @@ def test_csv_round_trip_keeps_values(spark, odd, scratch):
     assert sinks.csv_scan_typed(spark, f"{scratch}/own").count() == 3
 
 
+def test_csv_keeps_line_breaks_quotes_and_backslashes(spark, scratch):
+    # Made-up texts with everything that ends, quotes or escapes a CSV field.
+    texts = ["a\nb", "a\r\nb", "\\n", "\\\\n\n", '"', '\\"', 'x","y', "\\", "ends\\\\", "", None, "plain"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    sinks.csv_sink(rows, f"{scratch}/breaks")
+    back = sinks.csv_scan_typed(spark, f"{scratch}/breaks", rows.schema)
+    assert dict(map(tuple, back.collect())) == dict(enumerate(texts))
+    assert spark.read.text(f"{scratch}/breaks").where("value <> 'id,text'").count() == len(texts)
+
+
+def test_tables_by_year_hold_few_files(spark, odd, scratch):
+    name = f"{sinks.run_database(spark, scratch + '/db3', 'test_files')}.panel"
+    sinks.table_recreate(spark, name)
+    rows = TJ.loadable(P.valid_panel(area_income(spark, odd))).repartition(8)
+    files = sinks.table_load(rows, name).select("ano", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("ano").count().agg(F.max("count")).first()[0] <= 2
+
+
 def test_table_load_appends_by_name_and_doubles_on_reload(spark, scratch):
     name = f"{sinks.run_database(spark, scratch + '/db', 'test_tables')}.panel"
     sinks.table_recreate(spark, name)

@@ -6,6 +6,7 @@ import os
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
@@ -101,6 +102,21 @@ def test_growth_series_spreads_a_hot_state(spark):
     assert pieces.count() == df.count()
 
 
+def test_growth_series_does_not_rely_on_reused_exchanges(spark, panel):
+    w = Window.partitionBy(S.ENTITY).orderBy(S.PERIOD, S.AMOUNT, "registro")
+    plain = panel.withColumn("before", F.lag(S.AMOUNT).over(w)).select("registro", S.PERIOD, S.AMOUNT, "before", S.ENTITY, S.WEIGHT)
+    settings = {"spark.sql.exchange.reuse": "false", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        found = G.balanced_lag(panel, [S.ENTITY], [S.PERIOD, S.AMOUNT, "registro"], S.AMOUNT, "before", partitions=50)
+        assert found.select(*plain.columns).exceptAll(plain).count() == 0
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_latest_row_growth_equals_full_series_on_real_rows(panel):
     latest = panel.agg(F.max(S.PERIOD)).first()[0]
     full = G.growth_series(panel).where(F.col(S.PERIOD) == latest)
