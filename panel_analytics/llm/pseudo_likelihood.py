@@ -5,11 +5,14 @@ either side.  The sum of the log-probabilities of all words of a document,
 each given its neighbours, is the document's pseudo-log-likelihood.
 
 1. Words are counted over the whole corpus.  The most frequent ones get a
-   token of their own, the others share tokens by their endings.
+   token of their own, the others share tokens by their endings.  The counts
+   of all words stay in a table, so the vocabulary grows with the corpus.
 2. Every partition trains a copy of the network on all its texts, and the
    copies are averaged, weighted by their words.  Sums are formed in a few
    tasks, so the driver gets a fixed amount however large the corpus is.
-3. The averaged network scores every document.
+3. The averaged network scores every document.  A word that shares its token
+   adds the probability of this word among all with that token, which a join
+   with the table of counts gives.
 
 A token is predicted in two steps, its group of 32 and its place in the group,
 so that a prediction costs 64 outputs and not one for each token.
@@ -114,11 +117,15 @@ def _climb(weights: np.ndarray, speed: np.ndarray, slope: np.ndarray) -> None:
     weights += RATE * slope / np.sqrt(speed + 1e-6)
 
 
-def _tokens(words: Words, frequent: np.ndarray) -> np.ndarray:
-    """``frequent``: sorted hashes of the words that have a token of their own."""
-    hashes = words.hash()
+def _shared_tokens(words: Words) -> np.ndarray:
+    """The token that each word shares with others of its ending."""
     ending = np.maximum(words.end - 3, words.start)
-    out = (N_WORDS + mix(words.eight_bytes(ending, words.end - ending)) % np.uint64(N_ENDINGS)).astype(np.int32)
+    return (N_WORDS + mix(words.eight_bytes(ending, words.end - ending)) % np.uint64(N_ENDINGS)).astype(np.int32)
+
+
+def _tokens(words: Words, hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """``frequent``: sorted hashes of the words that have a token of their own."""
+    out = _shared_tokens(words)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
         own = frequent[at] == hashes
@@ -140,8 +147,10 @@ def _around(tokens: np.ndarray, words: Words) -> np.ndarray:
 def _count(batches):
     for batch in batches:
         for lo, hi in slices(batch.column("text")):
-            hashes, times = np.unique(split_words(batch.column("text").slice(lo, hi - lo)).hash(), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], ["word", "n"])
+            words = split_words(batch.column("text").slice(lo, hi - lo))
+            hashes, at, times = np.unique(words.hash(), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(_shared_tokens(words)[at]), pa.array(times)],
+                                             ["word", "token", "n"])
 
 
 def _train(frequent: np.ndarray, start: np.ndarray):
@@ -150,7 +159,7 @@ def _train(frequent: np.ndarray, start: np.ndarray):
         for batch in batches:
             for lo, hi in slices(batch.column("text")):
                 words = split_words(batch.column("text").slice(lo, hi - lo))
-                tokens = _tokens(words, frequent)
+                tokens = _tokens(words, words.hash(), frequent)
                 around, mixed = _around(tokens, words), np.random.default_rng(n).permutation(len(tokens))
                 for at in range(0, len(mixed), BATCH):
                     own = mixed[at:at + BATCH]
@@ -180,17 +189,42 @@ def _score(frequent: np.ndarray, weights: np.ndarray):
         for batch in batches:
             for lo, hi in slices(batch.column("text")):
                 words = split_words(batch.column("text").slice(lo, hi - lo))
-                tokens = _tokens(words, frequent)
+                hashes, text = words.hash(), words.text_of()
+                tokens = _tokens(words, hashes, frequent)
                 around, each = _around(tokens, words), np.empty(len(tokens))
                 for at in range(0, len(tokens), 4 * BATCH):
                     own = slice(at, at + 4 * BATCH)
                     each[own] = network.pass_(tokens[own], around[:, own])
-                sums = np.bincount(words.text_of(), each, hi - lo)
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(lo, hi - lo), pa.array(words.counts()),
-                                                  pa.array(sums, pa.float64())], ["id", "n_words", "log_likelihood"])
+                sums = np.bincount(text, each, hi - lo)
+                sharing = tokens >= N_WORDS
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(lo, hi - lo), pa.array(words.counts()), pa.array(sums, pa.float64()),
+                     _word_lists(text[sharing], hashes[sharing], hi - lo)], ["id", "n_words", "log_likelihood", "sharing"])
     return score
 
 
+def _word_lists(text: np.ndarray, hashes: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text its different words and how often each occurs."""
+    order = np.lexsort((hashes, text))
+    text, hashes = text[order], hashes[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+    at = np.flatnonzero(new)
+    words = pa.StructArray.from_arrays([pa.array(hashes[at].view(np.int64)), pa.array(np.diff(at, append=len(text)))], ["word", "times"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[at], np.arange(n_texts + 1)), pa.int32()), words)
+
+
+def _shares(counts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``(word, share)``: the log-probability of each word among all that share its token.
+
+    As many occurrences as a token has different words are set aside for words
+    that the corpus lacks.
+    """
+    sharing = counts.join(F.broadcast(frequent), "word", "left_anti")
+    totals = sharing.groupBy("token").agg((F.sum("n") + F.count("*")).alias("total"))
+    return sharing.join(F.broadcast(totals), "token").select("word", F.log(F.col("n") / F.col("total")).alias("share"))
+
+
 def score_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Train the window network on all texts of ``docs`` and score each of them.
 
@@ -203,8 +237,10 @@ def score_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    counts = texts.select("text").mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(N_WORDS).toArrow()
+    counts = stored(texts.select("text").mapInArrow(_count, "word long, token int, n long").groupBy("word").agg(
+        F.min("token").alias("token"), F.sum("n").alias("n")), "words")
+    most = counts.orderBy(F.desc("n"), "word").limit(N_WORDS).select("word", "n")
+    top = most.toArrow()
     hashes = top.column("word").to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     frequent, frequency = hashes[order], np.zeros(N_TOKENS)
@@ -215,6 +251,12 @@ def score_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     sums = copies.repartition(SUMS).mapInArrow(_add, "weights binary, n long").collect()
     n = sum(row["n"] for row in sums)
     weights = (sum(np.frombuffer(row["weights"]) for row in sums) / n).astype(np.float32) if n else start
-    found = texts.mapInArrow(_score(frequent, weights), "id long, n_words long, log_likelihood double")
+    found = stored(texts.mapInArrow(
+        _score(frequent, weights), "id long, n_words long, log_likelihood double, sharing array<struct<word:long,times:long>>")
+        .withColumn("row", F.monotonically_increasing_id()), "scores")
+    within = (found.select("row", F.inline("sharing")).join(_shares(counts, most.select("word")), "word")
+              .groupBy("row").agg(F.sum(F.col("times") * F.col("share")).alias("within")))
+    found = found.drop("sharing").join(within, "row", "left").withColumn(
+        "log_likelihood", F.col("log_likelihood") + F.coalesce("within", F.lit(0.0)))
     return found.select(F.col("id").alias(id_col), "n_words", "log_likelihood",
                         F.try_divide("log_likelihood", "n_words").alias("per_word"))

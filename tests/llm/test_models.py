@@ -100,6 +100,14 @@ def test_shuffled_words_are_less_likely(spark):
     assert found[0].per_word > -np.log(9) / 2  # far better than the words' frequencies
 
 
+def test_rare_words_cost_more_than_known_ones_with_the_same_ending(spark):
+    common = [f"w{i}" for i in range(768)]
+    rows = [(i, " ".join(common)) for i in range(50)]
+    rows += [(100 + i, "w1 w2 reading w3 w4") for i in range(20)] + [(200, "w1 w2 plorbing w3 w4")]  # the last is made up
+    found = {r.doc_id: r for r in score_likelihood(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[100].log_likelihood - found[200].log_likelihood == pytest.approx(np.log(20), abs=1e-3)
+
+
 def test_likelihood_of_odd_documents(spark):
     found = score_likelihood(odd_documents(spark)).collect()
     assert len(found) == len(odd_rows())
