@@ -3,13 +3,15 @@
 Words that occur once in a stretch of text and once in a notice are anchors.
 The longest run of anchors in the same order is kept, and the gaps between
 them are aligned in the same way.  A notice is found where enough of its words
-are aligned.  Only stretches around a notice's rarest word are aligned.
+are aligned.  Only stretches around its rarest words are aligned: so many of
+them that a notice with enough words aligned must hold one.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -101,11 +103,14 @@ def _scan(notices: dict[str, str], least: float):
                         known = [j for j, word in enumerate(template) if word in places]
                         if not known or len(known) < least * n:
                             continue
-                        rarest = min(known, key=lambda j: len(places[template[j]]))
+                        rarest = sorted(range(n), key=lambda j: len(places.get(template[j], ())))[:n - ceil(least * n) + 1]
+                        near = sorted(place for word in set(template) for place in places.get(word, ()))
                         best = None
-                        for place in places[template[rarest]]:
-                            begin = max(int(words.first[i]), place - rarest - n // 2)
-                            end = min(int(words.first[i + 1]), place + n - rarest + n // 2)
+                        for shift in sorted({place - j for j in rarest for place in places.get(template[j], ())}):
+                            begin = max(int(words.first[i]), shift - n // 2)
+                            end = min(int(words.first[i + 1]), shift + n + n // 2)
+                            if bisect_left(near, end) - bisect_left(near, begin) < least * n:
+                                continue
                             pairs = align(all_words[begin:end].tolist(), template)
                             if len(pairs) >= least * n and (best is None or len(pairs) > best[0]):
                                 best = len(pairs), begin + pairs[0][0], begin + pairs[-1][0]

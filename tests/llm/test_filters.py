@@ -110,6 +110,15 @@ def test_licenses_are_found_in_any_text(spark):
     assert found[100].license is None and found[101].license == found[102].license == "MIT"
 
 
+def test_edited_notices_are_found_when_the_missing_word_stands_elsewhere(spark):
+    rows = [(0, f"Distributed under the MIT License. {sentence(1, 300)} released {sentence(2, 50)}"),
+            (1, f"version {sentence(3, 300)} Licensed under the Apache License, 2.0 {sentence(4, 50)}"),
+            (2, f"released {sentence(5, 300)} under the {sentence(6, 300)} MIT License")]
+    found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i].license for i in range(3)] == ["MIT", "Apache-2.0", None]
+    assert rows[0][1][found[0].notices[0].start:found[0].notices[0].end] == "under the MIT License"
+
+
 def test_licenses_of_odd_documents(spark):
     found = scan_licenses(odd_documents(spark)).collect()
     assert len(found) == len(odd_rows()) and not any(r.license for r in found)
