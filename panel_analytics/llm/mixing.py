@@ -6,9 +6,10 @@ after ``t`` slots, so its block ``i`` is released at slot ``floor(i / w)`` and
 due by ``ceil((i + 1) / w)``.  Always serving the released block with the
 earliest deadline keeps every source within one block of its target.
 
-Weights are whole shares of a period, after which the schedule repeats.  Only
-one period is scheduled step by step, and its length depends on the number of
-sources, not on the data; every block then finds its slot with a join.
+The sequence is scheduled in stretches that do not wait for each other.  Which
+blocks were served before a stretch follows from the weights: all that are due
+by then, and of the others that were released the most urgent ones for which
+slots were left since their release.
 """
 
 from __future__ import annotations
@@ -18,24 +19,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BLOCK_CHARS = 100_000
-PERIOD = 1000
+STRETCH = 1000  # slots that are scheduled together
+WHOLE = 1_000_000_000  # weights are whole parts of about this sum, so rounding is below a block in a billion slots
 PIECE_ROWS = 5_000  # of one source that are ordered together
 
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once for all its uses in ``body``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+#: Blocks of each source that are due by slot ``begin``.
+_DUE = "transform(weights, w -> begin * w div total)"
+#: Of each source the block that is released before ``begin`` and due later.
+_OPEN = """array_sort(filter(
+  transform(due, (n, s) -> named_struct(
+    'due', ((n + 1) * total + weights[s] - 1) div weights[s], 'source', s, 'release', n * total div weights[s])),
+  x -> due[x.source] * total < begin * weights[x.source]))"""
+#: For each slot from ``since``: the slots up to ``begin`` less the due blocks released in them.
+_LEFT = """transform(sequence(since, begin - 1), r -> begin - r - aggregate(
+  zip_with(due, weights, (n, w) -> greatest(0L, n - (w * r + total - 1) div total)), 0L, (a, b) -> a + b))"""
+_EARLY = f"""aggregate(open, named_struct('left', {_LEFT}, 'early', cast(array() as array<int>)),
+  (state, x) -> if(
+    size(state.early) < begin - aggregate(due, 0L, (a, b) -> a + b)
+      and array_min(slice(state.left, 1, cast(x.release - since + 1 as int))) > 0,
+    named_struct('left', transform(state.left, (n, k) -> if(k <= x.release - since, n - 1, n)),
+                 'early', concat(state.early, array(x.source))),
+    state),
+  state -> state.early)"""
+_SERVED = _let("due", _DUE, _let("open", _OPEN, _let("since", "coalesce(array_min(transform(open, x -> x.release)), begin - 1)", _let(
+    "early", _EARLY, "transform(due, (n, s) -> if(array_contains(early, s), n + 1, n))"))))
+
 _EARLIEST_DEADLINE_FIRST = """
 aggregate(
-  sequence(0, period - 1),
-  named_struct('served', transform(shares, s -> 0), 'slots', cast(array() as array<int>)),
+  sequence(begin, end - 1),
+  named_struct('served', served, 'blocks', cast(array() as array<struct<source:int,block:bigint>>)),
   (state, slot) -> transform(array(
       array_min(filter(
-        transform(shares, (share, s) -> named_struct(
-          'due', cast(ceil((state.served[s] + 1) * period / share) as int),
+        transform(weights, (w, s) -> named_struct(
+          'due', ((state.served[s] + 1) * total + w - 1) div w,
           'source', s,
-          'open', state.served[s] < share and floor(state.served[s] * period / share) <= slot)),
+          'open', state.served[s] * total div w <= slot)),
         x -> x.open)).source),
     next -> named_struct(
       'served', transform(state.served, (n, s) -> if(s = next, n + 1, n)),
-      'slots', concat(state.slots, array(next))))[0],
-  state -> state.slots)
+      'blocks', concat(state.blocks, array(named_struct('source', next, 'block', state.served[next])))))[0],
+  state -> state.blocks)
 """
 
 
@@ -45,25 +74,33 @@ def balanced_weights(docs: DataFrame, source_col: str = "source", text_col: str
         F.sqrt(F.sum(F.coalesce(F.length(text_col), F.lit(0))) + 1).alias("weight"))
 
 
-def schedule(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """One period: ``(source_key, share, period, nth, slot)`` for each source's blocks.
+def whole_weights(weights: DataFrame) -> DataFrame:
+    """``(source_key, weight, total)`` in whole numbers.
 
-    A source gets its weight in whole shares of about ``period`` slots, one at
-    least.  Weights that are null or not positive count as the smallest share.
+    Weights that are null or not positive count as the smallest one given, and
+    at most as a thousandth of all.
     """
-    weights = weights.select(_key("source").alias("source_key"),
-                             F.when(F.col("weight") > 0, F.col("weight")).otherwise(0.0).alias("weight"))
-    weights = weights.groupBy("source_key").agg(F.max("weight").alias("weight"))
-    total = weights.agg(F.greatest(F.sum("weight"), F.lit(1e-300)).alias("total"))
-    shares = weights.crossJoin(F.broadcast(total)).select(
-        "source_key", F.greatest(F.lit(1), F.round(F.col("weight") / F.col("total") * period)).cast("int").alias("share"))
-    one = (shares.agg(F.array_sort(F.collect_list(F.struct("source_key", "share"))).alias("sources"))
-           .select("sources", F.col("sources.share").alias("shares"),
-                   F.expr("aggregate(sources.share, 0, (a, b) -> a + b)").alias("period")).where("period > 0"))
-    slots = one.select("sources", "period", F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST)).alias("slot", "at"))
-    return slots.select(
-        F.expr("sources[at].source_key").alias("source_key"), F.expr("sources[at].share").alias("share"), "period",
-        (F.row_number().over(Window.partitionBy("at").orderBy("slot")) - 1).alias("nth"), "slot")
+    weights = weights.groupBy(_key("source").alias("source_key")).agg(F.max(F.when(F.col("weight") > 0, F.col("weight"))).alias("weight"))
+    sums = weights.agg(F.coalesce(F.sum("weight"), F.lit(1.0)).alias("sum"), F.min("weight").alias("least"))
+    parts = weights.crossJoin(F.broadcast(sums)).select("source_key", F.greatest(F.lit(1), F.round(
+        F.coalesce("weight", F.least("least", F.col("sum") / 1000)) / F.col("sum") * WHOLE)).cast("long").alias("weight"))
+    return parts.crossJoin(F.broadcast(parts.agg(F.sum("weight").alias("total"))))
+
+
+def schedule(weights: DataFrame, slots: int) -> DataFrame:
+    """``(source_key, block, slot)`` for each of the first ``slots`` slots."""
+    return _schedule(whole_weights(weights), slots)
+
+
+def _schedule(parts: DataFrame, slots: int) -> DataFrame:
+    one = (parts.groupBy("total").agg(F.array_sort(F.collect_list(F.struct("source_key", "weight"))).alias("sources"))
+           .select("total", "sources", F.col("sources.weight").alias("weights")))
+    begins = parts.sparkSession.range(0, slots, STRETCH).select(
+        F.col("id").alias("begin"), F.least(F.col("id") + STRETCH, F.lit(slots)).alias("end"))
+    served = begins.crossJoin(F.broadcast(one)).withColumn("served", F.expr(_SERVED))
+    found = served.select("sources", "begin", F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST)).alias("nth", "at"))
+    return found.select(F.expr("sources[at.source].source_key").alias("source_key"), F.col("at.block").alias("block"),
+                        (F.col("begin") + F.col("nth")).alias("slot"))
 
 
 def _key(source_col: str):
@@ -98,23 +135,22 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_col: str =
     pieces = placed.groupBy(F.col("mix.source_key").alias("source_key"), F.col("mix.piece").alias("piece")).agg(
         F.sum("mix.chars").alias("chars"))
     before = Window.partitionBy("source_key").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.select("source_key", "piece", F.coalesce(F.sum("chars").over(before), F.lit(0)).alias("offset"))
+    pieces = pieces.select("source_key", "piece", "chars", F.coalesce(F.sum("chars").over(before), F.lit(0)).alias("offset"))
 
     within = Window.partitionBy("mix.source_key", "mix.piece").orderBy("mix.order").rowsBetween(
         Window.unboundedPreceding, -1)
     placed = placed.withColumn("mix", F.col("mix").withField("before", F.coalesce(F.sum("mix.chars").over(within), F.lit(0))))
-    p, q, s = placed.alias("p"), pieces.alias("q"), schedule(weights).alias("s")
+    parts = whole_weights(weights)
+    blocks = pieces.groupBy("source_key").agg(F.floor(F.max(F.col("offset") + F.col("chars")) / block_chars).alias("last"))
+    slots = blocks.join(parts, "source_key").agg(F.max(F.expr("((last + 1) * total + weight - 1) div weight"))).first()[0] or 0
+    p, q, s, w = placed.alias("p"), pieces.alias("q"), _schedule(parts, slots).alias("s"), F.broadcast(parts).alias("w")
     place = F.col("p.mix.before") + F.col("q.offset")
     joined = (p.join(q, (F.col("p.mix.source_key") == F.col("q.source_key")) & (F.col("p.mix.piece") == F.col("q.piece")))
               .select("p.*", place.alias("_place"), F.floor(place / block_chars).alias("_block")).alias("p"))
-    shares = s.groupBy("source_key", "share", "period").agg(
-        F.array_sort(F.collect_list(F.struct("nth", "slot"))).alias("slots")).alias("s")
-    joined = joined.join(shares, F.col("p.mix.source_key") == F.col("s.source_key"))
+    joined = (joined.join(s, (F.col("p.mix.source_key") == F.col("s.source_key")) & (F.col("p._block") == F.col("s.block")))
+              .join(w, F.col("p.mix.source_key") == F.col("w.source_key")))
     columns = [F.col(f"p.`{c}`") for c in docs.columns if c != "mix"]
-    block, share, period = F.col("p._block"), F.col("s.share"), F.col("s.period")
     return joined.select(*columns, F.struct(
-        block.alias("block"), F.floor(block * period / share).alias("release"),
-        F.ceil((block + 1) * period / share).alias("deadline"),
-        (F.floor(block / share) * period
-         + F.col("s.slots")[F.pmod(block, share).cast("int")]["slot"]).cast("long").alias("slot"),
-        F.col("p._place").alias("place")).alias("mix"))
+        F.col("p._block").alias("block"), F.expr("p._block * w.total div w.weight").alias("release"),
+        F.expr("((p._block + 1) * w.total + w.weight - 1) div w.weight").alias("deadline"),
+        F.col("s.slot").alias("slot"), F.col("p._place").alias("place")).alias("mix"))

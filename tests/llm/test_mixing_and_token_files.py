@@ -38,6 +38,17 @@ def test_every_document_gets_a_slot_between_release_and_deadline(spark):
         text_before[r.source] = r.mix.place + len(r.text)
 
 
+def test_long_sequences_keep_to_the_exact_weights(spark):
+    weights = {"a": 2 ** 0.5, "b": 3 ** 0.5, "c": 0.1234567, "d": 0.0321}
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.expr("if(id % 2 = 0, 'a', if(id % 40 = 1, 'c', 'b'))").alias("source"),
+                                    F.lit("x" * 10).alias("text"))
+    rows = mix_sources(docs, spark.createDataFrame(list(weights.items()), "source string, weight double"), block_chars=10).collect()
+    assert len(rows) == len({r.mix.slot for r in rows}) == 8000
+    for r in rows:
+        share = weights[r.source] / sum(weights.values())
+        assert r.mix.block / share - 1.001 < r.mix.slot < (r.mix.block + 1) / share + 0.001
+
+
 def test_mixing_odd_documents(spark):
     found = mix_sources(odd_documents(spark)).collect()
     assert len(found) == len(odd_rows()) and all(r.mix.slot is not None for r in found)
