@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panel_analytics.llm.collocations import collocations
 from panel_analytics.llm.decontamination import contained_items
 from panel_analytics.llm.language_id import identify_languages
 from panel_analytics.llm.licenses import scan_licenses
+from panel_analytics.llm.main_text import extract_main_text
 from panel_analytics.llm.mixing import mix_sources
 from panel_analytics.llm.near_duplicates import near_duplicates
 from panel_analytics.llm.pseudo_likelihood import score_likelihood
@@ -105,3 +107,13 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pseudo-likelihood under a network trained on all documents."""
     return score_likelihood(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest collocations in all documents."""
+    return collocations(_table(spark, data_dir, "documents"))
