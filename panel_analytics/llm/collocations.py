@@ -96,7 +96,7 @@ def _common_pair(common: np.ndarray, first: np.ndarray, second: np.ndarray) -> n
 
 
 def _sequences(bits: np.ndarray, common: np.ndarray):
-    """The word sequences of each slice of text, added up, with the key that sends them to a task."""
+    """The word sequences of each slice of text, added up.  ``split`` is the third word of common pairs, else 0."""
     def sequences(batches):
         for batch in batches:
             for a, b in slices(batch.column("text"), _SLICE_BYTES):
@@ -112,14 +112,16 @@ def _sequences(bits: np.ndarray, common: np.ndarray):
                     column[:len(follows)] = np.where(follows, ids[k:], 0)
                     columns.append(column)
                 columns = [column[columns[1] > 0] for column in columns]
-                pair = mix(columns[0] + mix(columns[1]))
-                triple = mix(pair + columns[2])
-                _, first, n = np.unique(mix(triple + columns[3]), return_index=True, return_counts=True)
+                whole = columns[0]
+                for column in columns[1:]:
+                    whole = mix(whole) + column
+                _, first, n = np.unique(mix(whole), return_index=True, return_counts=True)
+                order = np.argsort(columns[0][first])  # equal words side by side compress well
+                first, n = first[order], n[order]
                 columns = [column[first] for column in columns]
-                route = np.where(_common_pair(common, *columns[:2]), triple[first], pair[first])
+                columns.append(np.where(_common_pair(common, *columns[:2]), columns[2], 0))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((route >> np.uint64(33)).astype(np.int32))]
-                    + [pa.array(column.view(np.int64)) for column in columns] + [pa.array(n)], ["route", *WORDS, "n"])
+                    [pa.array(column.view(np.int64)) for column in columns] + [pa.array(n)], [*WORDS, "split", "n"])
     return sequences
 
 
@@ -264,9 +266,9 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, covered_percent: int
     common = words.where(F.col("n") * 500 > everything).select("id").toArrow()["id"].to_numpy().view(np.uint64)
     tasks = max(spread(spark), everything // _PER_TASK)
     sequences = texts.mapInArrow(_sequences(_frequent_bits(words), common),
-                                 ", ".join(["route int", *(f"{name} long" for name in WORDS), "n long"]))
+                                 ", ".join([*(f"{name} long" for name in WORDS), "split long", "n long"]))
     phrases = stored(
-        sequences.repartition(int(tasks), "route")
+        sequences.repartition(int(tasks), "w1", "w2", "split")
         .mapInArrow(_phrases(common, least), ", ".join([*(f"{name} long" for name in WORDS), "n long"]))
         .groupBy(*WORDS).agg(F.sum("n").alias("n")).where(frequent), "collocation-phrases")
 
