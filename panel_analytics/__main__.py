@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import argparse
 
-from panel_analytics.plans import delivery_jobs, merge_jobs, panel_queries, refresh, reports, table_jobs
+from panel_analytics.plans import delivery_jobs, merge_jobs, panel_queries, refresh, release_jobs, reports, table_jobs
 from panel_analytics.session import build_session
 from panel_analytics.streaming import jobs as streaming_jobs
 
-MODULES = [panel_queries, delivery_jobs, table_jobs, reports, refresh, merge_jobs, streaming_jobs]
+MODULES = [panel_queries, delivery_jobs, table_jobs, reports, refresh, merge_jobs, release_jobs, streaming_jobs]
 
 
 def find_job(name: str):

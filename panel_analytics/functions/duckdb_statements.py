@@ -7,5 +7,8 @@ the clean panel: year in range, income and population positive (NaN is not).
 VALID_ROW = ("ano BETWEEN 2010 AND 2100 AND renda_media > 0 AND NOT isnan(renda_media) "
              "AND populacao > 0")
 
+#: The clean panel without incomes beyond the typed table's precision.
+TYPED_PANEL = f"WITH panel AS (SELECT * FROM area_income WHERE {VALID_ROW} AND renda_media < 1e10) "
+
 PANEL = f"WITH panel AS (SELECT * FROM area_income WHERE {VALID_ROW}), " \
         "latest AS (SELECT * FROM panel WHERE ano = (SELECT max(ano) FROM panel)) "

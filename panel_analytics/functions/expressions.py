@@ -46,6 +46,17 @@ def is_valid_row(period: str = S.PERIOD, amount: str = S.AMOUNT,
             & (w > 0) & ~F.isnan(w))
 
 
+def fits_typed_table(amount: str | Column = S.AMOUNT) -> Column:
+    """True for incomes within the typed table's precision."""
+    return col(amount) < S.AMOUNT_LIMIT
+
+
+def utc_year(moment: str | Column) -> Column:
+    """Calendar year of a timestamp in UTC, whatever the session's time zone."""
+    day = F.floor(F.unix_micros(col(moment)) / 86_400_000_000)
+    return F.year(F.date_from_unix_date(day.cast("int")))
+
+
 def mean(c: str | Column) -> Column:
     """Sum divided by count, in double precision; null on no values."""
     return F.avg(col(c).cast("double"))
@@ -57,10 +68,27 @@ def exact_sum(c: str | Column) -> Column:
     A double sum depends on the order in which Spark merges partial sums, so
     two evaluations of the same aggregate may differ in the last bit.  Where a
     value is compared for equality with another evaluation (tie lists), the
-    sum must not depend on that order; decimal addition is exact.  Eighteen
-    places hold every digit of an income of 0.1 or more.
+    sum must not depend on that order; decimal addition is exact.
+    """
+    exact, rest = exact_parts(c)
+    return add_parts(exact, rest)
+
+
+def exact_parts(c: str | Column) -> tuple[Column, Column]:
+    """The two sums behind :func:`exact_sum`, which may themselves be summed further.
+
+    Eighteen places hold every digit of an income from 0.1 to ten billion.
+    Values beyond, infinity included, are summed as doubles.
     """
-    return F.sum(col(c).cast("decimal(38,18)")).cast("double")
+    c = col(c).cast("double")
+    fits = c.between(0.1, S.AMOUNT_LIMIT)
+    return F.sum(F.when(fits, c).cast("decimal(38,18)")), F.sum(F.when(~fits, c))
+
+
+def add_parts(exact: Column, rest: Column) -> Column:
+    """One double from the two sums; null when no value was summed."""
+    exact = exact.cast("double")
+    return F.coalesce(exact + rest, exact, rest)
 
 
 def exact_mean(c: str | Column) -> Column:

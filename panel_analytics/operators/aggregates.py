@@ -62,18 +62,18 @@ def weighted_mean_by_period_group(panel: DataFrame) -> DataFrame:
 
 
 def pivot_columns(groups: Sequence[str | None]) -> dict[str | None, str]:
-    """A column name for each region: its text, with ``_2``, ``_3``... where that is taken.
+    """A column name for each region, in order: its text, with ``_2``, ``_3``... where that is taken.
 
     Names count as equal when they differ only in case, as Spark and most
-    readers see them.  ``ano`` is taken by the year and ``null`` by rows
-    without a region.
+    readers see them.  ``ano`` is taken by the year.  A null or empty region is
+    called ``null``.
     """
-    taken, names = {S.PERIOD, "null"}, {}
+    taken, names = {S.PERIOD}, {}
     for group in groups:
-        name, n = "null" if group is None else group, 1
-        while group is not None and name.lower() in taken:
+        name, n = group or "null", 1
+        while name.lower() in taken:
             n += 1
-            name = f"{group}_{n}"
+            name = f"{group or 'null'}_{n}"
         taken.add(name.lower())
         names[group] = name
     return names
@@ -83,12 +83,13 @@ def group_pivot(panel: DataFrame, groups: Sequence[str | None] | None = None) ->
     """Mean income with one row per year and one column per region.
 
     Pass ``groups`` to fix the columns; otherwise the distinct regions are
-    found in a small extra job, in text order.  :func:`pivot_columns` names the
+    found in a small extra job, those with the most rows first.  :func:`pivot_columns` names the
     columns.  Cells without rows are null.
     """
     means = panel.groupBy(S.PERIOD, S.GROUP).agg(mean(S.AMOUNT).alias(S.AMOUNT))
     if groups is None:
-        groups = [row[0] for row in panel.select(S.GROUP).distinct().orderBy(F.col(S.GROUP).asc_nulls_last()).collect()]
+        counts = panel.groupBy(S.GROUP).agg(F.count(F.lit(1)).alias("n"))
+        groups = [row[0] for row in counts.orderBy(F.desc("n"), F.col(S.GROUP).asc_nulls_last()).collect()]
     cells = [F.max(F.when(F.col(S.GROUP).eqNullSafe(F.lit(group)), F.col(S.AMOUNT))).alias(name)
              for group, name in pivot_columns(groups).items()]
     years = means.groupBy(S.PERIOD)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
 from panel_analytics.functions.duckdb_statements import PANEL
-from panel_analytics.functions.expressions import exact_sum, mean, round2, sorted_join
+from panel_analytics.functions.expressions import add_parts, exact_parts, exact_sum, mean, round2, sorted_join
 from panel_analytics.operators.panel import latest_period_value, latest_slice
 
 
@@ -104,6 +104,38 @@ def measures_by(panel: DataFrame, by: str | Sequence[str] = S.GROUP, where: Colu
             .orderBy(*[F.col(k).asc_nulls_last() for k in keys]))
 
 
+SLICERS = (S.PERIOD, S.GROUP, S.ENTITY)
+
+
+def dashboard_cube(panel: DataFrame) -> DataFrame:
+    """The dashboard's measures for every slicer setting of year, region and state.
+
+    A setting fixes none, some or all of the three; ``nivel`` names the fixed
+    ones and the others are null.  Each setting is measured in its own latest
+    year ``ultimo_ano``.  The panel is reduced to one row for each year, region and
+    state before these rows are repeated for the eight levels.
+    """
+    a, w = F.col(S.AMOUNT).cast("double"), F.col(S.WEIGHT).cast("double")
+    exact, rest = exact_parts(a)
+    cells = panel.groupBy(*SLICERS).agg(F.count(F.lit(1)).alias("_n"), exact.alias("_exact"), rest.alias("_rest"),
+                                        F.sum(a * w).alias("_aw"), F.sum(w).alias("_w"))
+    levels = [[c for i, c in enumerate(SLICERS) if mask >> i & 1] for mask in range(1 << len(SLICERS))]
+    setting = lambda fixed: F.struct(F.lit(",".join(fixed)).alias("nivel"), *[
+        (F.col(c) if c in fixed else F.lit(None).cast(panel.schema[c].dataType)).alias(f"_{c}") for c in SLICERS])
+    context = ["nivel", *(f"_{c}" for c in SLICERS)]
+    states = cells.select("*", F.inline(F.array(*map(setting, levels)))).groupBy(*context, S.PERIOD, S.ENTITY).agg(
+        F.sum("_n").alias("_n"), add_parts(F.sum("_exact"), F.sum("_rest")).alias("_s"),
+        F.sum("_aw").alias("_aw"), F.sum("_w").alias("_w"))
+    same = Window.partitionBy(*context)
+    latest = states.withColumn("_last", F.max(S.PERIOD).over(same)).where(F.col(S.PERIOD) == F.col("_last"))
+    named_mean = F.when(F.col(S.ENTITY).isNotNull(), F.col("_s") / F.col("_n"))
+    ranked = latest.withColumn("_hi", F.max(named_mean).over(same)).withColumn("_lo", F.min(named_mean).over(same))
+    cards = ranked.groupBy(*context).agg(F.max(S.PERIOD).cast("int").alias("ultimo_ano"),
+                                         *_cards(F.col("_hi"), F.col("_lo")))
+    return cards.select("nivel", *[F.col(f"_{c}").alias(c) for c in SLICERS], "ultimo_ano", S.AMOUNT,
+                        "renda_media_ponderada", "top_uf", "bottom_uf")
+
+
 # DuckDB statements of the same results, used by the tests.
 KPI_SUMMARY_SQL = PANEL + (
     "SELECT (SELECT max(ano) FROM latest)::INT AS ano_ref, "
@@ -135,3 +167,15 @@ MEASURES_BY_SQL = PANEL + (
     "SELECT agg.regiao, ultimo_ano, renda_media, renda_media_ponderada, top_uf, bottom_uf FROM agg "
     "LEFT JOIN top ON agg.regiao IS NOT DISTINCT FROM top.regiao "
     "LEFT JOIN bot ON agg.regiao IS NOT DISTINCT FROM bot.regiao")
+DASHBOARD_CUBE_SQL = PANEL + (
+    ", g AS (SELECT m, p.*, concat_ws(',', CASE WHEN m & 1 > 0 THEN 'ano' END, CASE WHEN m & 2 > 0 THEN 'regiao' END, "
+    "CASE WHEN m & 4 > 0 THEN 'uf' END) AS nivel, CASE WHEN m & 1 > 0 THEN ano END AS a, CASE WHEN m & 2 > 0 THEN regiao END AS r, "
+    "CASE WHEN m & 4 > 0 THEN uf END AS u FROM panel p, range(8) t(m)), "
+    "l AS (SELECT *, max(ano) OVER (PARTITION BY m, a, r, u) AS last FROM g), "
+    "s AS (SELECT nivel, a, r, u, uf, last, sum(renda_media) AS s, count(*) AS n, sum(renda_media * populacao::DOUBLE) AS aw, "
+    "sum(populacao::DOUBLE) AS w FROM l WHERE ano = last GROUP BY ALL), "
+    "e AS (SELECT *, CASE WHEN uf IS NOT NULL THEN s / n END AS m, max(m) OVER c AS hi, min(m) OVER c AS lo FROM s "
+    "WINDOW c AS (PARTITION BY nivel, a, r, u)) "
+    "SELECT nivel, a AS ano, r AS regiao, u AS uf, last AS ultimo_ano, sum(s) / sum(n) AS renda_media, "
+    "sum(aw) / sum(w) AS renda_media_ponderada, string_agg(uf, ', ' ORDER BY uf) FILTER (WHERE m = hi) AS top_uf, "
+    "string_agg(uf, ', ' ORDER BY uf) FILTER (WHERE m = lo) AS bottom_uf FROM e GROUP BY nivel, a, r, u, last")

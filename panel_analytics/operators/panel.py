@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
 from panel_analytics.functions.duckdb_statements import PANEL
-from panel_analytics.functions.expressions import is_valid_row
+from panel_analytics.functions.expressions import fits_typed_table, is_valid_row
 
 
 def valid_panel(df: DataFrame) -> DataFrame:
@@ -19,6 +19,11 @@ def valid_panel(df: DataFrame) -> DataFrame:
     return df.where(is_valid_row())
 
 
+def typed_panel(df: DataFrame) -> DataFrame:
+    """Valid rows whose income also fits the typed table, so that no slip of ten digits rules a mean."""
+    return valid_panel(df).where(fits_typed_table())
+
+
 def latest_period_value(panel: DataFrame) -> Column:
     """The greatest year of the panel, as a scalar subquery column.
 

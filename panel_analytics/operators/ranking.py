@@ -7,11 +7,11 @@ per-partition top-k followed by a merge of k rows per task
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
-from panel_analytics.functions.duckdb_statements import PANEL
+from panel_analytics.functions.duckdb_statements import PANEL, TYPED_PANEL
 from panel_analytics.functions.expressions import exact_mean, mean, sorted_join
 from panel_analytics.operators.aggregates import dispersion_by_entity
 from panel_analytics.operators.panel import latest_slice
@@ -89,6 +89,20 @@ def preview(panel: DataFrame, n: int = 5) -> DataFrame:
     return panel.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)
 
 
+def state_rank_changes(panel: DataFrame) -> DataFrame:
+    """Each state's place by mean income in every year, and how far it moved since its previous year.
+
+    Equal means share a place and the next place is skipped.  ``mudanca`` is
+    positive when the state rose, and null in its first year.
+    """
+    means = panel.groupBy(S.ENTITY, S.PERIOD).agg(exact_mean(S.AMOUNT).alias(S.AMOUNT))
+    place = F.rank().over(Window.partitionBy(S.PERIOD).orderBy(F.desc(S.AMOUNT)))
+    before = F.lag("posicao").over(Window.partitionBy(S.ENTITY).orderBy(S.PERIOD))
+    return (means.withColumn("posicao", place).withColumn("posicao_prev", before)
+            .select(S.ENTITY, S.PERIOD, S.AMOUNT, "posicao", "posicao_prev",
+                    (F.col("posicao_prev") - F.col("posicao")).alias("mudanca")))
+
+
 # DuckDB statements of the same results, used by the tests.
 _STATE_MEANS = "SELECT uf, avg(renda_media) AS renda_media FROM latest GROUP BY uf"
 ENTITY_RANKING_SQL = PANEL + _STATE_MEANS + " ORDER BY renda_media DESC, uf NULLS LAST"
@@ -113,3 +127,8 @@ PREVIEW_SQL = PANEL + (
     "SELECT * FROM panel ORDER BY uf NULLS LAST, ano NULLS LAST, renda_media NULLS LAST, "
     "populacao NULLS LAST, salario_minimo NULLS LAST, renda_em_sal_min NULLS LAST, "
     "renda_total_estimada NULLS LAST, registro NULLS LAST LIMIT 5")
+STATE_RANK_CHANGES_SQL = TYPED_PANEL + (
+    ", m AS (SELECT uf, ano, avg(renda_media) AS renda_media FROM panel GROUP BY uf, ano), "
+    "p AS (SELECT *, rank() OVER (PARTITION BY ano ORDER BY renda_media DESC)::INT AS posicao FROM m), "
+    "q AS (SELECT *, lag(posicao) OVER (PARTITION BY uf ORDER BY ano) AS posicao_prev FROM p) "
+    "SELECT uf, ano, renda_media, posicao, posicao_prev, posicao_prev - posicao AS mudanca FROM q")

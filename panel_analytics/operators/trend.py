@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
-from panel_analytics.functions.duckdb_statements import PANEL
+from panel_analytics.functions.duckdb_statements import PANEL, TYPED_PANEL
 from panel_analytics.functions.expressions import mean
 from panel_analytics.operators.aggregates import mean_by_entity_period
 from panel_analytics.operators.panel import latest_period_value
@@ -67,6 +67,27 @@ def income_forecast_next_year(panel: DataFrame) -> DataFrame:
                       F.when(F.col("n_anos") >= 2, forecast).alias("previsao"))
 
 
+def forecast_backtest(panel: DataFrame) -> DataFrame:
+    """How far two forecasts made from earlier years missed each year's state means, in percent.
+
+    The trend forecast extends the least-squares line through a state's earlier
+    yearly means; the naive one repeats the latest of them.  States with at
+    least two earlier years count.  A later year never changes an earlier row.
+    """
+    means = panel.groupBy(S.ENTITY, S.PERIOD).agg(mean(S.AMOUNT).alias("y")).withColumn(
+        "x", F.col(S.PERIOD).cast("double") - S.PERIOD_MIN)
+    years = Window.partitionBy(S.ENTITY).orderBy(S.PERIOD)
+    earlier = years.rowsBetween(Window.unboundedPreceding, -1)
+    trend = F.regr_intercept("y", "x").over(earlier) + F.regr_slope("y", "x").over(earlier) * F.col("x")
+    forecasts = means.select(S.PERIOD, "y", F.count("y").over(earlier).alias("known"), trend.alias("trend"),
+                             F.lag("y").over(years).alias("last"))
+    error = lambda forecast: F.avg(F.abs(F.col(forecast) - F.col("y")) / F.col("y") * 100)
+    return (forecasts.where(F.col("known") >= 2).groupBy(S.PERIOD)
+            .agg(F.count(F.lit(1)).alias("n_uf"), error("trend").alias("erro_tendencia_pct"),
+                 error("last").alias("erro_ingenuo_pct"))
+            .orderBy(S.PERIOD))
+
+
 # DuckDB statements of the same results, used by the tests.
 WITHIN_STATE_AREA_DISPERSION_SQL = PANEL + (
     "SELECT uf, ano, count(*) AS linhas, stddev_samp(renda_media) AS desvio_padrao, "
@@ -88,3 +109,10 @@ REGION_TREND_SLOPE_SQL = PANEL + (
     ", m AS (SELECT regiao, ano::DOUBLE AS x, avg(renda_media) AS y FROM panel GROUP BY regiao, ano) "
     "SELECT regiao, count(*) AS n_anos, CASE WHEN count(*) >= 2 THEN regr_slope(y, x) END AS tendencia "
     "FROM m GROUP BY regiao")
+FORECAST_BACKTEST_SQL = TYPED_PANEL + (
+    ", m AS (SELECT uf, ano, avg(renda_media) AS y FROM panel GROUP BY uf, ano), "
+    "f AS (SELECT t.uf, t.ano, t.y, count(*) AS n, max_by(e.y, e.ano) AS last, "
+    "avg(e.y) + regr_slope(e.y, e.ano) * (t.ano - avg(e.ano)) AS trend "
+    "FROM m t JOIN m e ON t.uf IS NOT DISTINCT FROM e.uf AND e.ano < t.ano GROUP BY t.uf, t.ano, t.y) "
+    "SELECT ano, count(*) AS n_uf, avg(abs(trend - y) / y * 100) AS erro_tendencia_pct, "
+    "avg(abs(last - y) / y * 100) AS erro_ingenuo_pct FROM f WHERE n >= 2 GROUP BY ano ORDER BY ano")

@@ -61,3 +61,8 @@ def etl_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every delivered file into a new run folder; returns the per-file report."""
     out_dir = new_run_dir(spark, "etl_clean_csv")
     return clean_delivered_files(raw_csv_lines(spark, data_dir), out_dir, replace=True)
+
+
+def delivery_repair_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that keeps a delivered file from passing the clean-up, with the rules it breaks."""
+    return C.delivery_repair_list(raw_csv_lines(spark, data_dir))

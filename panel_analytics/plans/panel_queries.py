@@ -14,7 +14,9 @@ from panel_analytics.operators import aggregates as A
 from panel_analytics.operators import clusters as CL
 from panel_analytics.operators import etl as E
 from panel_analytics.operators import growth as G
+from panel_analytics.operators import inequality as I
 from panel_analytics.operators import measures as M
+from panel_analytics.operators import outliers as O
 from panel_analytics.operators import panel as P
 from panel_analytics.operators import quality as Q
 from panel_analytics.operators import ranking as R
@@ -29,6 +31,11 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.valid_panel(area_income(spark, data_dir))
 
 
+def typed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid panel rows whose income fits the typed table."""
+    return P.typed_panel(area_income(spark, data_dir))
+
+
 def latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the greatest year; null when the panel is empty."""
     return P.latest_period(panel(spark, data_dir))
@@ -315,3 +322,33 @@ def weighted_growth_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's share of the year's population and of its estimated total income."""
     return A.regional_shares(panel(spark, data_dir))
+
+
+def state_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's place by mean income in every year and its move since the previous one."""
+    return R.state_rank_changes(typed_panel(spark, data_dir))
+
+
+def income_inequality_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's Theil index, split between and within regions."""
+    return I.income_inequality_split(typed_panel(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the trend-line forecast and of repeating the last mean, for every past year."""
+    return TR.forecast_backtest(typed_panel(spark, data_dir))
+
+
+def growth_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each state adds to each year's change of the national weighted mean income."""
+    return G.growth_contributions(typed_panel(spark, data_dir))
+
+
+def income_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records over ten times, or under a tenth of, their area's median income."""
+    return O.income_outlier_report(panel(spark, data_dir))
+
+
+def population_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incomes that 10, 25, 50, 75 and 90 percent of each year's population do not exceed."""
+    return I.population_income_quantiles(panel(spark, data_dir))

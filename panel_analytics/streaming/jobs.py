@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from panel_analytics.session import new_run_dir
 from panel_analytics.sources.tables import area_income
 from panel_analytics.streaming import panel_streams as PS
+from panel_analytics.streaming.correction_stream import streaming_correction_delay_from
 from panel_analytics.streaming.merge_stream import stream_merge_income_updates_from
+from panel_analytics.streaming.quantile_stream import streaming_income_quantiles_from
 
 
 def streaming_national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +41,16 @@ def stream_merge_income_updates(spark: SparkSession, data_dir: str) -> DataFrame
     return stream_merge_income_updates_from(
         spark, area_income(spark, data_dir), data_dir, new_run_dir(spark, "stream_merge_income_updates"),
         "area_income_updates.parquet")
+
+
+def streaming_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income quantiles per year, as they stood after each calendar year of deliveries."""
+    return streaming_income_quantiles_from(
+        spark, data_dir, new_run_dir(spark, "streaming_income_quantiles"), "area_income.parquet")
+
+
+def streaming_correction_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each correction with the delivery it corrects and the days between them."""
+    return streaming_correction_delay_from(
+        spark, data_dir, data_dir, new_run_dir(spark, "streaming_correction_delay"),
+        "area_income.parquet", "area_income_updates.parquet")

@@ -62,6 +62,8 @@ def _pending_versions(base: DataFrame, out_dir: str) -> tuple[DataFrame, int, bo
     spark = base.sparkSession
     changes = spark.read.parquet(f"{out_dir}/changes")
     last_batch = changes.agg(F.max("batch_id")).first()[0]
+    if last_batch is None:  # no event so far
+        last_batch = -1
     finished = [int(name.split("=")[1]) for name in finished_folders(spark, f"{out_dir}/state/upto_batch=*")]
     if not finished:
         return base_versions(base).unionByName(changes.drop("batch_id")), last_batch, True

@@ -164,7 +164,13 @@ def test_pivot_names_stay_apart_when_case_is_ignored(spark, panel, scratch):
     pivot = A.group_pivot(rows_.withColumn("regiao", F.col("nome")))
     pivot.write.parquet(f"{scratch}/pivot")
     columns = spark.read.parquet(f"{scratch}/pivot").columns
-    assert columns == ["ano", "ANO_2", "VALE", "Vale_2", "null_2", "vale_3", "null"]
+    assert columns == ["ano", "ANO_2", "VALE", "Vale_2", "null", "vale_3", "null_2"]
+
+
+def test_pivot_columns_start_with_the_largest_region(spark, panel):
+    assert A.group_pivot(panel).columns == ["ano", "G1", "G2", "G3"]
+    more = panel.where("regiao = 'G3'").withColumn("regiao", F.lit(""))
+    assert A.group_pivot(panel.union(more).union(more)).columns == ["ano", "G1", "null", "G2", "G3"]
 
 
 def test_ties_do_not_depend_on_row_order(spark):
