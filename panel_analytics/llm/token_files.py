@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import sys
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from panel_analytics.llm import range_coder
 from panel_analytics.llm.words import Words, is_space, slices, split_words
 
 BLOCK_IDS = 2_000_000  # a block is closed at this size; only a longer document exceeds it
-KNOWN_WORDS = 600_000  # that a Python worker keeps with their ids
-SLICE_BYTES = 4 << 20  # of text tokenised at once: more share a look at each distinct word
+KNOWN_WORDS = 400_000  # that a Python worker keeps with their ids, and as many that it met of late
+SLICE_BYTES = 8 << 20  # of text tokenised at once: more share a look at each distinct word
 
 _BLOCKS = "part int, block long, doc_ids array<long>, lengths array<long>, ids binary"
 
@@ -40,7 +41,9 @@ class _WordTokenizer:
 
     A piece ends at white space and where another sign follows an ASCII letter.
     Valid for tokenizers that drop ASCII white space and join nothing across
-    these ends, which ``splits_pieces`` tests; others get whole texts.
+    these ends, which ``splits_pieces`` tests; others get whole texts.  If the case
+    of ASCII letters makes no difference either, pieces that differ in it only
+    are tokenised once.
     """
 
     def __init__(self, definition: str):
@@ -52,8 +55,10 @@ class _WordTokenizer:
             tokenizer = Tokenizer.from_str(definition)
             tokenizer.no_padding()
             tokenizer.no_truncation()
-            kept.update(key=key, tokenizer=tokenizer, words={}, by_piece=splits_pieces(tokenizer))
-        self.tokenizer, self.words, self.by_piece = kept["tokenizer"], kept["words"], kept["by_piece"]
+            kept.update(key=key, tokenizer=tokenizer, words={}, older={}, by_piece=splits_pieces(tokenizer),
+                        any_case=ignores_case(tokenizer))
+        self.kept, self.tokenizer = kept, kept["tokenizer"]
+        self.by_piece, self.any_case = kept["by_piece"], kept["any_case"]
         special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         self.cuts_before = np.array([i < 128 and not chr(i).isalpha() and chr(i) not in special for i in range(256)])
 
@@ -67,9 +72,40 @@ class _WordTokenizer:
         start, end = (np.sort(np.concatenate((at, cuts)), kind="stable") for at in (words.start, words.end))
         return Words(words.data, words.bounds, start, end, np.searchsorted(start, words.bounds))
 
+    def _keys(self, words: Words) -> np.ndarray:
+        """A hash of each piece, the same for pieces with the same ids wherever that is certain."""
+        if not self.any_case:
+            return words.hash()
+        data = words.data
+        upper = (data - np.uint8(ord("A")) < 26).astype(np.uint8)
+        keys = Words(data + (upper << np.uint8(5)), words.bounds, words.start, words.end, words.first).hash()
+        special = np.flatnonzero(data == ord("<"))  # special tokens are told by their exact text
+        if len(special):
+            own = np.unique(np.searchsorted(words.start, special, "right") - 1)
+            keys[own] = Words(data, words.bounds, words.start[own], words.end[own], words.first).hash() ^ np.uint64(1)
+        return keys
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, np.int32).tobytes() for one in found]
+        return [array("i", one.ids).tobytes() for one in found]
+
+    def _ids_of(self, keys: list[int], text_of) -> list[bytes]:
+        """The ids of distinct pieces.  Of the pieces met before, those that went unused longest are forgotten."""
+        kept = self.kept
+        if len(kept["words"]) > KNOWN_WORDS:
+            kept["older"], kept["words"] = kept["words"], {}
+        known, older = kept["words"], kept["older"]
+        found = list(map(known.get, keys))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = []
+        for i in missing:
+            ids = found[i] = older.get(keys[i])
+            if ids is None:
+                new.append(i)
+        for i, ids in zip(new, self._encode(text_of(new))):
+            found[i] = ids
+        known.update((keys[i], found[i]) for i in missing)
+        return found
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the number of ids of each."""
@@ -77,17 +113,14 @@ class _WordTokenizer:
             coded = self._encode(texts.fill_null("").to_pylist())
             return np.frombuffer(b"".join(coded), np.int32), np.array([len(x) // 4 for x in coded], np.int64)
         words = self._pieces(texts)
-        hashes, first, which = np.unique(words.hash(), return_index=True, return_inverse=True)
-        keys, known = hashes.tolist(), self.words
-        new = [i for i, key in enumerate(keys) if key not in known]
-        if new:
-            if len(known) + len(new) > KNOWN_WORDS:
-                known.clear()
-                new = list(range(len(keys)))
-            raw, start, end = words.data.tobytes(), words.start[first], words.end[first]
-            texts_ = [raw[start[i]:end[i]].decode("utf-8", "replace") for i in new]
-            known.update(zip([keys[i] for i in new], self._encode(texts_)))
-        coded = [known[key] for key in keys]
+        keys, first, which = np.unique(self._keys(words), return_index=True, return_inverse=True)
+        raw = words.data.tobytes()
+
+        def text_of(pieces):
+            own = first[pieces]
+            return [raw[a:b].decode("utf-8", "replace") for a, b in zip(words.start[own].tolist(), words.end[own].tolist())]
+
+        coded = self._ids_of(keys.tolist(), text_of)
         size = np.array([len(x) // 4 for x in coded], np.int64)
         flat, begin = np.frombuffer(b"".join(coded), np.int32), np.cumsum(size) - size
         many = size[which]
@@ -96,6 +129,15 @@ class _WordTokenizer:
         return flat[at], np.diff(ends[words.first])
 
 
+def ignores_case(tokenizer: Tokenizer) -> bool:
+    """Whether the case of ASCII letters makes no difference, and special tokens all hold a ``<``."""
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [*letters, letters, "it's don't we'll", "the Éa"]
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    return all("<" in one for one in special) and all(ids(x) == ids(x.translate(str.maketrans(letters, letters.upper()))) for x in texts)
+
+
 def splits_pieces(tokenizer: Tokenizer) -> bool:
     """Whether pieces can be tokenised on their own, tried on a text with all kinds of white space and signs."""
     words = [["It", "'s"], ["A"], ["(test", "),"], ["don", "'t"], ["3.5"], ["éa", "..."], ["ß"], ["x", "_1y", "-z", "!'s"], ["the"], ["12th"]]
