@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panel_analytics.llm.words import mix, not_letter, slices, split_words
 
-SAMPLE_DOCS = 6000     # labelled texts that the model is fitted on
-SAMPLE_CHARS = 20_000  # longer texts are not taken into the sample
+SAMPLE_DOCS = 6000     # labelled texts that the model is fitted on, the same number of each language
+SAMPLE_CHARS = 5000    # of a text that the model learns from, a passage of longer ones
 LONGEST_GRAM = 5
 LEAST_COUNT = 3        # of a word or n-gram that the model keeps
 UNKNOWN = "und"
@@ -126,8 +126,10 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
                        lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS) -> DataFrame:
     """Predict the language of every text of ``docs``, learning from those of ``labelled``.
 
-    ``labelled`` has the id, text and language; at most ``sample_docs`` of its
-    texts are used, chosen by a hash of the id.  Returns the id, ``lang_pred``
+    ``labelled`` has the id, text and language; about ``sample_docs`` of its
+    texts are used, equally many of each language (at least 20), chosen by a hash
+    of the id.  Of a long text a passage of ``SAMPLE_CHARS`` characters is used,
+    wherever in the text it stands.  Returns the id, ``lang_pred``
     (one of the learned languages) and ``score``, its probability.
 
     A null text and one without a letter get ``und`` and score 0, as do all
@@ -135,10 +137,14 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     alphabetical order.  Repeated rows are treated alike, null ids stay null,
     and an empty table gives an empty result.
     """
-    known = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) <= SAMPLE_CHARS))
-    chosen = known.select(F.col(id_col).alias("id")).orderBy(F.xxhash64("id"), "id").limit(sample_docs)
-    sample = known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).join(
-        F.broadcast(chosen), "id", "left_semi").toArrow().sort_by([("id", "ascending")])
+    known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
+                            F.col(lang_col).alias("lang")).where((F.length("text") > 0) & F.col("lang").isNotNull())
+    of_each = max(20, sample_docs // max(1, known.select("lang").distinct().count()))
+    in_lang = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    chosen = known.select("id", "lang").withColumn("nth", F.row_number().over(in_lang)).where(F.col("nth") <= of_each)
+    start = F.pmod(F.xxhash64("id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    sample = known.join(chosen.drop("nth"), ["id", "lang"], "left_semi").select(
+        "id", "lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).toArrow().sort_by([("id", "ascending")])
     model = LanguageModel(sample.column("text"), sample.column("lang").to_numpy(zero_copy_only=False))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return texts.mapInArrow(_identify(model), "id long, lang_pred string, score double").withColumnRenamed("id", id_col)

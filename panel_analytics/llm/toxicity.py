@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panel_analytics.llm.words import Words, mix, not_letter, slices, split_words
 
 SAMPLE_DOCS = 1500       # of each label that training uses
-SAMPLE_CHARS = 20_000    # longer texts are not taken into the sample
+SAMPLE_CHARS = 10_000_000  # and at most about so many characters of each label's texts
 BEGINNINGS = (4, 5, 6)   # bytes
 CHAIN = 128              # words; longer texts are several chains
 _BITS = 18
@@ -178,7 +178,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     ``labels`` has the same id and ``toxic`` (0 or 1); only texts with a label
     are learned from, at most ``sample_docs`` of each label, chosen by a hash of
-    the id.  Returns the id, ``score`` (0 to 1) and ``spans``, the character
+    the id.  Their texts are used whole, wherever the toxic words stand, until
+    ``SAMPLE_CHARS`` characters are reached, so very long texts make a sample of
+    fewer documents (of a single text beyond that size, a passage counts).  Returns the id, ``score`` (0 to 1) and ``spans``, the character
     offsets of words that are more likely toxic than not.
 
     Null, blank and letterless texts score 0.  A null id is kept and never
@@ -190,7 +192,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         "id is not null and toxic in (0, 1)")
     chosen = known.where("toxic = 0").orderBy(F.xxhash64("id"), "id").limit(sample_docs).union(
         known.where("toxic = 1").orderBy(F.xxhash64("id"), "id").limit(sample_docs))
-    sample = texts.join(F.broadcast(chosen), "id").where(F.length("text") <= SAMPLE_CHARS).toArrow()
+    earlier = Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id").rowsBetween(Window.unboundedPreceding, -1)
+    room = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    sample = (texts.join(F.broadcast(chosen), "id").where(F.length("text") > 0)
+              .withColumn("before", F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0)))
+              .where(F.col("before") < SAMPLE_CHARS)
+              .select("id", F.substring("text", F.pmod(F.xxhash64("id"), room).cast("int") + 1, F.lit(SAMPLE_CHARS)).alias("text"),
+                      "toxic").toArrow())
     sample = sample.sort_by([("id", "ascending")])
     model = fit_tagger(sample.column("text"), sample.column("toxic").to_numpy() == 1)
     found = texts.mapInArrow(_tag(*model), "id long, score double, spans array<struct<start:long,end:long>>")

@@ -33,6 +33,19 @@ def test_toxic_words_are_tagged_in_new_texts(spark):
         assert len(found[i].spans) == text.count("Zorkle")
 
 
+def test_learning_from_long_texts_only(spark, monkeypatch):
+    monkeypatch.setattr("panel_analytics.llm.toxicity.SAMPLE_CHARS", 1_000_000)
+    rows = []
+    for i in range(80):
+        own = sentence(i, 5000).split()
+        if i % 2:
+            own.insert(i * 60, "zorkle")  # a made-up insult somewhere in the text
+        rows.append((i, " ".join(own), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.doc_id: r.score for r in score_toxicity(docs, docs.where("doc_id < 60")).collect()}
+    assert all((found[i] >= 0.7) == bool(toxic) for i, _, toxic in rows)
+
+
 def test_toxicity_of_odd_documents(spark):
     labels = spark.createDataFrame([(5, 0), (6, 1), (None, 1), (7, None), (99, 1)], "doc_id long, toxic int")
     for own in (labels, labels.limit(0)):
@@ -78,6 +91,14 @@ def test_languages_of_new_texts(spark, three_languages):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_long_texts_and_rare_languages_are_learned(spark, three_languages):
+    texts = {name: " ".join(text for _, text, own in three_languages if own == name) for name in ("aa", "bb", "cc")}
+    rows = [(i, texts["aa"] * 3, "aa") for i in range(300)] + [(300 + i, texts["bb"], "bb") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identify_languages(docs, docs.where("doc_id % 4 > 0"), sample_docs=40).collect()}
+    assert all(found[i] == name for i, _, name in rows)
+
+
 def test_languages_of_odd_documents(spark, three_languages):
     known = spark.createDataFrame(three_languages, "doc_id long, text string, lang string")
     found = identify_languages(odd_documents(spark), known).collect()
