@@ -10,6 +10,9 @@ shingles occur in it.  The search is a MinHash containment search:
   item equals that of a stretch.  Each coordinate agrees with a chance of at
   least a quarter for an item at the threshold, wherever its shingles stand,
   so that about one such item in a million is missed.
+* Items of up to eight shingles are compared with single shingles.  A coordinate
+  then agrees with a chance of at least three quarters, and ten miss as few; an
+  item of one shingle is always found.
 * Candidates are verified on the full shingle sets.
 
 Items are held by every task, in parts of limited size; documents are not
@@ -29,6 +32,7 @@ from panel_analytics.llm.words import distinct_per_text, mix, shingles, slices,
 
 SHINGLE_WORDS = 5
 COORDINATES = 48
+SHORT_SHINGLES, SHORT_COORDINATES = 8, 10
 PART_CHARS = 16_000_000  # of item text that a task holds at once
 _FILTER_BITS = 20
 
@@ -46,7 +50,12 @@ def _scatter(values: np.ndarray) -> np.ndarray:
 
 
 def _width(sizes: np.ndarray) -> np.ndarray:
-    return np.maximum(8, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    """Shingles in the stretches that items of these sizes are compared with."""
+    return np.where(sizes > SHORT_SHINGLES, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64), 1)
+
+
+def _coordinates(width: int) -> int:
+    return COORDINATES if width > 1 else SHORT_COORDINATES
 
 
 def _index(texts: pa.Array):
@@ -58,11 +67,11 @@ def _index(texts: pa.Array):
     for width in np.unique(widths[widths > 0]).tolist():
         own = np.flatnonzero(widths == width)
         keys = np.array([[k << 32 | int(_shifted(scattered[begin[i]:begin[i + 1]], k).min())
-                          for k in range(COORDINATES)] for i in own.tolist()], np.int64)
+                          for k in range(_coordinates(width))] for i in own.tolist()], np.int64)
         order = np.argsort(keys, axis=None, kind="stable")
         maybe = np.zeros(1 << _FILTER_BITS, bool)
         maybe[keys.ravel() & ((1 << _FILTER_BITS) - 1)] = True
-        tables[width] = keys.ravel()[order], np.repeat(own, COORDINATES)[order], maybe
+        tables[width] = keys.ravel()[order], np.repeat(own, _coordinates(width))[order], maybe
     return values, begin, tables
 
 
@@ -78,8 +87,10 @@ def _candidates(values: np.ndarray, begin: np.ndarray, tables: dict) -> np.ndarr
     for k in range(COORDINATES):
         shifted = _shifted(scattered, k)
         for width, (keys, items, maybe) in tables.items():
+            if k >= _coordinates(width):
+                continue
             owner, starts = stretches[width]
-            lowest = np.minimum.reduceat(shifted, starts)
+            lowest = np.minimum.reduceat(shifted, starts) if width > 1 else shifted
             hits = np.flatnonzero(maybe[lowest & np.uint32((1 << _FILTER_BITS) - 1)])
             key = lowest[hits].astype(np.int64) | k << 32
             left, right = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")

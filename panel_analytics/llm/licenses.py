@@ -3,7 +3,8 @@
 Words that occur once in a stretch of text and once in a notice are anchors.
 The longest run of anchors in the same order is kept, and the gaps between
 them are aligned in the same way.  A notice is found where enough of its words
-are aligned.  Only stretches around its rarest words are aligned: so many of
+are aligned, among them all its numbers and telling words such as "lesser" or
+"NC", and no other telling word stands between them.  Only stretches around its rarest words are aligned: so many of
 them that a notice with enough words aligned must hold one.
 """
 
@@ -20,19 +21,32 @@ from pyspark.sql import functions as F
 
 from panel_analytics.llm.words import slices, split_words
 
-#: Common one-sentence notices by SPDX identifier.
+_GNU = "This work is licensed under the GNU {} License, version {}"
+_GNU_HEADER = ("it under the terms of the GNU {} License as published by the Free Software Foundation, "
+               "either version {} of the License, or (at your option) any later version")
+_GNU_NAMES = {"GPL": "General Public", "LGPL": "Lesser General Public", "AGPL": "Affero General Public"}
+_CC_NAMES = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+             "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+#: Common notices, file headers and sentences of license texts by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "MIT": ["Released under the MIT License",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "BSD-2-Clause": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+                     "following disclaimer"],
+    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
+                     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission"],
+    **{f"{short}-{version}": [text.format(name, version.removesuffix(".0")) for text in (_GNU, _GNU_HEADER)]
+       for short, name in _GNU_NAMES.items() for version in (["2.0", "3.0"] if short == "GPL" else ["2.1", "3.0"] if short == "LGPL" else ["3.0"])},
+    **{f"CC-{short}-{version}": [f"Licensed under CC {short} {version}", f"Creative Commons {name} {version} International License"]
+       for short, name in _CC_NAMES.items() for version in ("3.0", "4.0")},
 }
+#: Words that tell licenses of one family apart, besides numbers.
+TELLING_WORDS = ("lesser", "library", "affero", "sa", "nc", "nd", "sharealike", "noncommercial", "noderivatives", "noderivs")
 LEAST_COVERAGE = 0.8
 _FILTER_BITS = 16
 
@@ -80,10 +94,16 @@ def align(text: list, notice: list) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def _scan(notices: dict[str, str], least: float):
+def _scan(notices: dict[str, list[str]], least: float):
+    names = [name for name, texts in notices.items() for _ in texts]
+
     def scan(batches):
-        own = split_words(pa.array(list(notices.values()), pa.string()), not_alphanumeric)
+        telling = set(split_words(pa.array(TELLING_WORDS), not_alphanumeric).hash().tolist())
+        own = split_words(pa.array([text for texts in notices.values() for text in texts], pa.string()), not_alphanumeric)
         hashes = own.hash()
+        fixed = own.data[own.start] - np.uint8(ord("0")) < 10
+        fixed |= np.isin(hashes, np.array(list(telling), np.uint64))
+        needed = [set(np.flatnonzero(fixed[a:b]).tolist()) for a, b in zip(own.first[:-1], own.first[1:])]
         templates = [hashes[a:b].tolist() for a, b in zip(own.first[:-1], own.first[1:])]
         maybe = np.zeros(1 << _FILTER_BITS, bool)
         maybe[hashes >> np.uint64(64 - _FILTER_BITS)] = True
@@ -98,7 +118,8 @@ def _scan(notices: dict[str, str], least: float):
                     places = {}
                     for word, place in zip(all_words[at[a:b]].tolist(), at[a:b].tolist()):
                         places.setdefault(word, []).append(place)
-                    for name, template in zip(notices, templates):
+                    of_license = {}
+                    for name, template, must in zip(names, templates, needed):
                         n = len(template)
                         known = [j for j, word in enumerate(template) if word in places]
                         if not known or len(known) < least * n:
@@ -112,14 +133,18 @@ def _scan(notices: dict[str, str], least: float):
                             if bisect_left(near, end) - bisect_left(near, begin) < least * n:
                                 continue
                             pairs = align(all_words[begin:end].tolist(), template)
-                            if len(pairs) >= least * n and (best is None or len(pairs) > best[0]):
-                                best = len(pairs), begin + pairs[0][0], begin + pairs[-1][0]
+                            if len(pairs) < least * n or (best and len(pairs) <= best[0]) or must - {j for _, j in pairs}:
+                                continue
+                            first, last = begin + pairs[0][0], begin + pairs[-1][0]
+                            if telling.intersection(all_words[first:last].tolist()) <= {template[j] for j in must}:
+                                best = len(pairs), first, last
                         if best:
                             head = words.data[words.bounds[i]:words.end[best[2]]] & 0xC0 != 0x80
                             start = int(head[:words.start[best[1]] - words.bounds[i]].sum())
-                            found[i].append({"license": name, "coverage": best[0] / n, "n_words": best[0], "start": start,
-                                             "end": int(head.sum())})
-                    found[i].sort(key=lambda one: (-one["coverage"], -one["n_words"], one["license"]))
+                            one = {"license": name, "coverage": best[0] / n, "n_words": best[0], "start": start, "end": int(head.sum())}
+                            of_license.setdefault(name, []).append(one)
+                    rank = lambda one: (-one["coverage"], -one["n_words"], one["license"])
+                    found[i] = sorted((min(own_, key=rank) for own_ in of_license.values()), key=rank)
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(lo, hi - lo), pa.array(found, pa.list_(pa.struct(
                     [("license", pa.string()), ("coverage", pa.float64()), ("n_words", pa.int64()),
                      ("start", pa.int64()), ("end", pa.int64())])))],
@@ -127,7 +152,7 @@ def _scan(notices: dict[str, str], least: float):
     return scan
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, id_col: str = "doc_id",
+def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None, id_col: str = "doc_id",
                   text_col: str = "text", least: float = LEAST_COVERAGE) -> DataFrame:
     """Find license notices in every text.
 
@@ -135,7 +160,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, id_col
     ``notices``: for each notice of which at least ``least`` of the words are
     aligned its ``license``, ``coverage``, ``n_words`` (aligned) and place
     (character offsets), best first, longer notices before shorter ones.  Of several places for one
-    notice the best covered, first one counts.
+    notice, and of several notices for one license, the best covered one counts.
 
     Words are letters and digits, with ``A-Z`` lower-cased.  Null and blank
     texts have no notices.  Repeated rows are scanned alike, null ids stay null,

@@ -100,10 +100,11 @@ def test_url_rules_on_empty_tables(spark):
 
 
 def test_licenses_are_found_in_any_text(spark):
-    rows = [(i, f"{sentence(i, 40)}\n{notice}.\n{sentence(i + 50, 3000 * (i % 2))}") for i, notice in enumerate(NOTICES.values())]
+    notices = [(name, notice) for name, texts in NOTICES.items() for notice in texts]
+    rows = [(i, f"{sentence(i, 40)}\n{notice}.\n{sentence(i + 50, 3000 * (i % 2))}") for i, (_, notice) in enumerate(notices)]
     rows += [(100, sentence(100, 500)), (101, "RELEASED under the (MIT) license"), (102, "é " + "Released under the MIT License. " * 40)]
     found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    for i, (name, notice) in enumerate(NOTICES.items()):
+    for i, (name, notice) in enumerate(notices):
         assert found[i].license == name
         best = found[i].notices[0]
         assert best.coverage == 1 and notice.startswith(rows[i][1][best.start:best.end])
@@ -119,6 +120,27 @@ def test_edited_notices_are_found_when_the_missing_word_stands_elsewhere(spark):
     assert rows[0][1][found[0].notices[0].start:found[0].notices[0].end] == "under the MIT License"
 
 
+def test_licenses_of_one_family_are_told_apart(spark):
+    texts = {
+        "This program is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This file is licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "licensed under CC BY 3.0": "CC-BY-3.0",
+        "licensed under CC BY 2.5": None,
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the 'Software'), to deal in the Software without restriction, including ...": "MIT",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+        "version.": "GPL-3.0",
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either "
+        "version 2.1 of the License, or (at your option) any later version.": "LGPL-2.1",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+    }
+    rows = [(i, f"{sentence(i, 60)} {text} {sentence(i + 70, 60)}") for i, text in enumerate(texts)]
+    found = {r.doc_id: r.license for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_licenses_of_odd_documents(spark):
     found = scan_licenses(odd_documents(spark)).collect()
     assert len(found) == len(odd_rows()) and not any(r.license for r in found)
@@ -157,6 +179,14 @@ def test_decontamination_equals_all_pairs(spark, monkeypatch, part_chars):
     assert sorted(map(repr, want)) == sorted(repr(tuple(r)[:4]) for r in found.collect())
 
 
+def test_every_item_of_five_to_eight_words_is_found(spark):
+    items = [(i, sentence(i, 5 + i % 4)) for i in range(4000)]
+    docs = [(i, " ".join([sentence(9000 + i, 80), *(text for _, text in items[i::40]), sentence(9100 + i, 80)])) for i in range(40)]
+    found = contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} >= {(i % 40, i) for i in range(4000)}
+
+
 def test_decontamination_of_odd_documents(spark):
     items = spark.createDataFrame([(1, sentence(1, 12))], "item_id long, text string")
     found = contained_items(odd_documents(spark), items).collect()
