@@ -2,6 +2,11 @@
 
 Every stage takes the documents that the one before it kept and returns those
 it keeps; the last one writes token files and returns a line for each document.
+
+Stages decide by ``doc_id``: rows that repeat an id are copies of one document,
+which stay or go together, and a row without an id always stays.  Null and empty
+texts, null sources and extra columns are allowed everywhere, and an empty table
+passes through.
 """
 
 from __future__ import annotations

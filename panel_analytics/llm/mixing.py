@@ -145,12 +145,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_col: str =
     slots = blocks.join(parts, "source_key").agg(F.max(F.expr("((last + 1) * total + weight - 1) div weight"))).first()[0] or 0
     p, q, s, w = placed.alias("p"), pieces.alias("q"), _schedule(parts, slots).alias("s"), F.broadcast(parts).alias("w")
     place = F.col("p.mix.before") + F.col("q.offset")
+    columns = [F.col(f"p.`{c}`") for c in docs.columns if c != "mix"]
     joined = (p.join(q, (F.col("p.mix.source_key") == F.col("q.source_key")) & (F.col("p.mix.piece") == F.col("q.piece")))
-              .select("p.*", place.alias("_place"), F.floor(place / block_chars).alias("_block")).alias("p"))
-    joined = (joined.join(s, (F.col("p.mix.source_key") == F.col("s.source_key")) & (F.col("p._block") == F.col("s.block")))
+              .select(*columns, F.struct("p.mix.source_key", place.alias("place"), F.floor(place / block_chars).alias("block"))
+                      .alias("mix")).alias("p"))
+    joined = (joined.join(s, (F.col("p.mix.source_key") == F.col("s.source_key")) & (F.col("p.mix.block") == F.col("s.block")))
               .join(w, F.col("p.mix.source_key") == F.col("w.source_key")))
-    columns = [F.col(f"p.`{c}`") for c in docs.columns if c != "mix"]
     return joined.select(*columns, F.struct(
-        F.col("p._block").alias("block"), F.expr("p._block * w.total div w.weight").alias("release"),
-        F.expr("((p._block + 1) * w.total + w.weight - 1) div w.weight").alias("deadline"),
-        F.col("s.slot").alias("slot"), F.col("p._place").alias("place")).alias("mix"))
+        F.col("p.mix.block").alias("block"), F.expr("p.mix.block * w.total div w.weight").alias("release"),
+        F.expr("((p.mix.block + 1) * w.total + w.weight - 1) div w.weight").alias("deadline"),
+        F.col("s.slot").alias("slot"), F.col("p.mix.place").alias("place")).alias("mix"))

@@ -54,6 +54,8 @@ def test_mixing_odd_documents(spark):
     assert len(found) == len(odd_rows()) and all(r.mix.slot is not None for r in found)
     weights = spark.createDataFrame([("s1", 3.0), ("s1", 1.0), ("s2", None), ("unused", 5.0), (None, -1.0)], "source string, weight double")
     assert mix_sources(odd_documents(spark), weights).count() == len(odd_rows())
+    clashing = odd_documents(spark).withColumns({c: F.lit(1) for c in ("_place", "_block", "slot", "source_key", "weight", "piece")})
+    assert mix_sources(clashing).columns == [*clashing.drop("mix").columns, "mix"]
     assert mix_sources(no_documents(spark)).count() == mix_sources(no_documents(spark), weights).count() == 0
 
 
