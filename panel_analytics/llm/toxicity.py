@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panel_analytics.llm.words import Words, mix, not_letter, slices, split_words
 
 SAMPLE_DOCS = 1500       # of each label that training uses
-SAMPLE_CHARS = 10_000_000  # and at most about so many characters of each label's texts
+SAMPLE_CHARS = 4_000_000   # and at most about so many characters of each label's texts
 BEGINNINGS = (4, 5, 6)   # bytes
 CHAIN = 128              # words; longer texts are several chains
 _BITS = 18
@@ -88,7 +88,7 @@ def _explaining(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.
     """The fewest features that explain the toxic documents and are rare in clean ones."""
     n_docs, size = len(toxic), 1 << _BITS
     chosen = np.zeros(size, bool)
-    pairs = np.unique(np.concatenate([doc.astype(np.int64) * size + column for column in features.T]))
+    pairs = np.unique(np.concatenate([np.unique(doc * size + column) for column in features.T]))
     owner, feature = pairs // size, pairs % size
     clean = (np.bincount(feature[~toxic[owner]], minlength=size) + 0.2) / max(1, (~toxic).sum())
     share = 1 / max(1, toxic.sum())
@@ -130,13 +130,12 @@ def fit_tagger(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarr
     for at, before in zip(chains.steps()[1:], chains.steps()):
         np.add.at(want_links, (tag[before[:len(at)]].astype(int), tag[at].astype(int)), 1)
     speed, link_speed = np.zeros_like(weights), np.zeros((2, 2))
-    flat, n = features.ravel(), features.shape[1]
     for _ in range(_EPOCHS):
         score = np.clip(weights[features].sum(1) + weights[-1], -30, 30)
         pairs = np.zeros((2, 2))
         chance = _marginals(np.exp(score), chains, np.exp(links), pairs)
         error = tag - chance
-        slope = np.append(np.bincount(flat, np.repeat(error, n), 1 << _BITS), error.sum()).astype(np.float32)
+        slope = np.append(sum(np.bincount(column, error, 1 << _BITS) for column in features.T), error.sum()).astype(np.float32)
         slope -= 0.01 * weights
         link_slope = want_links - pairs - 0.01 * links
         speed += slope ** 2
