@@ -143,7 +143,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     in_lang = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = known.select("id", "lang").withColumn("nth", F.row_number().over(in_lang)).where(F.col("nth") <= of_each)
     start = F.pmod(F.xxhash64("id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
-    sample = known.join(chosen.drop("nth"), ["id", "lang"], "left_semi").select(
+    sample = known.join(F.broadcast(chosen.drop("nth")), ["id", "lang"], "left_semi").select(
         "id", "lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).toArrow().sort_by([("id", "ascending")])
     model = LanguageModel(sample.column("text"), sample.column("lang").to_numpy(zero_copy_only=False))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
