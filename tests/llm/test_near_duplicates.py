@@ -55,6 +55,27 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_texts_that_share_boilerplate_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(N, "BLOCK", 16)  # several blocks for each band
+    notice, rng = words(900, 70), random.Random(8)
+    rows = [(k, " ".join(notice + words(1000 + k, 50))) for k in range(300)]
+    rows += [(300 + k, edited(rows[k][1].split(), rng, 2)) for k in (7, 8)]
+    signed = spark.createDataFrame(rows, "id long, text string").mapInArrow(N.sign, N.SIGNED)
+    bands = [band for row in signed.collect() for band in row.bands]
+    assert len(bands) - len(set(bands)) > 300  # the notice alone makes bands meet
+    links = {(max(r), min(r)) for r in N.likely_links(signed, 75).collect()}
+    assert links == {(307, 7), (308, 8)}
+    found = N.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups_by_all_pairs(rows)
+
+
+def test_texts_of_one_id_belong_together(spark):
+    one, other = " ".join(words(1, 30)), " ".join(words(2, 30))
+    rows = [(3, one), (4, other), (5, one), (5, other), (6, "alone")]
+    found = N.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(3, 3), (4, 3), (5, 3), (6, 6)}
+
+
 def test_odd_documents(spark):
     found = N.near_duplicates(odd_documents(spark)).collect()
     rows = odd_rows()
