@@ -9,7 +9,10 @@ earliest deadline keeps every source within one block of its target.
 The sequence is scheduled in stretches that do not wait for each other.  Which
 blocks were served before a stretch follows from the weights: all that are due
 by then, and of the others that were released the most urgent ones for which
-slots were left since their release.
+slots were left since their release.  That looks back as far as the rarest
+source waits for a block, so it is done once in such a span; within the span
+the stretches' beginnings are counted forward.  Once a single source has text
+left, its blocks need no schedule, so one very small weight costs nothing.
 """
 
 from __future__ import annotations
@@ -50,10 +53,14 @@ _EARLY = f"""aggregate(open, named_struct('left', {_LEFT}, 'early', cast(array()
 _SERVED = _let("due", _DUE, _let("open", _OPEN, _let("since", "coalesce(array_min(transform(open, x -> x.release)), begin - 1)", _let(
     "early", _EARLY, "transform(due, (n, s) -> if(array_contains(early, s), n + 1, n))"))))
 
-_EARLIEST_DEADLINE_FIRST = """
+
+
+def _earliest_deadline_first(kind: str, kept: str) -> str:
+    """SQL that serves the slots from ``begin`` to ``end`` and gathers the array ``kept`` of each, of type ``kind``."""
+    return f"""
 aggregate(
   sequence(begin, end - 1),
-  named_struct('served', served, 'blocks', cast(array() as array<struct<source:int,block:bigint>>)),
+  named_struct('served', served, 'kept', cast(array() as array<{kind}>)),
   (state, slot) -> transform(array(
       array_min(filter(
         transform(weights, (w, s) -> named_struct(
@@ -63,11 +70,18 @@ aggregate(
         x -> x.open)).source),
     next -> named_struct(
       'served', transform(state.served, (n, s) -> if(s = next, n + 1, n)),
-      'blocks', concat(state.blocks, array(named_struct('source', next, 'block', state.served[next])))))[0],
-  state -> state.blocks)
+      'kept', {kept}))[0],
+  state -> state.kept)
 """
 
 
+_BLOCKS = _earliest_deadline_first(
+    "struct<source:int,block:bigint>", "concat(state.kept, array(named_struct('source', next, 'block', state.served[next])))")
+_STRETCHES = _earliest_deadline_first(
+    "struct<begin:bigint,served:array<bigint>>",
+    f"if(slot % {STRETCH} = 0, concat(state.kept, array(named_struct('begin', slot, 'served', state.served))), state.kept)")
+
+
 def balanced_weights(docs: DataFrame, source_col: str = "source", text_col: str = "text") -> DataFrame:
     """``(source, weight)``: the square root of each source's characters, so that small sources gain."""
     return docs.groupBy(F.col(source_col).alias("source")).agg(
@@ -95,10 +109,15 @@ def schedule(weights: DataFrame, slots: int) -> DataFrame:
 def _schedule(parts: DataFrame, slots: int) -> DataFrame:
     one = (parts.groupBy("total").agg(F.array_sort(F.collect_list(F.struct("source_key", "weight"))).alias("sources"))
            .select("total", "sources", F.col("sources.weight").alias("weights")))
-    begins = parts.sparkSession.range(0, slots, STRETCH).select(
-        F.col("id").alias("begin"), F.least(F.col("id") + STRETCH, F.lit(slots)).alias("end"))
-    served = begins.crossJoin(F.broadcast(one)).withColumn("served", F.expr(_SERVED))
-    found = served.select("sources", "begin", F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST)).alias("nth", "at"))
+    wait = parts.agg(F.expr("max(total div weight)")).first()[0] or 0  # slots between two blocks of the rarest source
+    span = (min(wait, slots) // STRETCH + 1) * STRETCH
+    end_after = lambda length: F.least(F.col("begin") + length, F.lit(slots)).alias("end")
+    spans = parts.sparkSession.range(0, slots, span).withColumnRenamed("id", "begin").select("begin", end_after(span))
+    served = spans.crossJoin(F.broadcast(one)).withColumn("served", F.expr(_SERVED))
+    if span > STRETCH:
+        served = (served.select("total", "sources", "weights", F.explode(F.expr(_STRETCHES)).alias("at"))
+                  .select("total", "sources", "weights", "at.*").select("*", end_after(STRETCH)))
+    found = served.select("sources", "begin", F.posexplode(F.expr(_BLOCKS)).alias("nth", "at"))
     return found.select(F.expr("sources[at.source].source_key").alias("source_key"), F.col("at.block").alias("block"),
                         (F.col("begin") + F.col("nth")).alias("slot"))
 
@@ -142,16 +161,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, id_col: str =
     placed = placed.withColumn("mix", F.col("mix").withField("before", F.coalesce(F.sum("mix.chars").over(within), F.lit(0))))
     parts = whole_weights(weights)
     blocks = pieces.groupBy("source_key").agg(F.floor(F.max(F.col("offset") + F.col("chars")) / block_chars).alias("last"))
-    slots = blocks.join(parts, "source_key").agg(F.max(F.expr("((last + 1) * total + weight - 1) div weight"))).first()[0] or 0
+    # From the second last source's end on, the last one is alone and each of its blocks takes the slot it is due in.
+    ends = blocks.join(parts, "source_key").select(F.expr("((last + 1) * total + weight - 1) div weight").alias("end"))
+    slots = min([r.end for r in ends.orderBy(F.desc("end")).limit(2).collect()][1:], default=0)
     p, q, s, w = placed.alias("p"), pieces.alias("q"), _schedule(parts, slots).alias("s"), F.broadcast(parts).alias("w")
     place = F.col("p.mix.before") + F.col("q.offset")
     columns = [F.col(f"p.`{c}`") for c in docs.columns if c != "mix"]
     joined = (p.join(q, (F.col("p.mix.source_key") == F.col("q.source_key")) & (F.col("p.mix.piece") == F.col("q.piece")))
               .select(*columns, F.struct("p.mix.source_key", place.alias("place"), F.floor(place / block_chars).alias("block"))
                       .alias("mix")).alias("p"))
-    joined = (joined.join(s, (F.col("p.mix.source_key") == F.col("s.source_key")) & (F.col("p.mix.block") == F.col("s.block")))
+    joined = (joined.join(s, (F.col("p.mix.source_key") == F.col("s.source_key")) & (F.col("p.mix.block") == F.col("s.block")), "left")
               .join(w, F.col("p.mix.source_key") == F.col("w.source_key")))
+    deadline = F.expr("((p.mix.block + 1) * w.total + w.weight - 1) div w.weight")
     return joined.select(*columns, F.struct(
         F.col("p.mix.block").alias("block"), F.expr("p.mix.block * w.total div w.weight").alias("release"),
-        F.expr("((p.mix.block + 1) * w.total + w.weight - 1) div w.weight").alias("deadline"),
-        F.col("s.slot").alias("slot"), F.col("p.mix.place").alias("place")).alias("mix"))
+        deadline.alias("deadline"), F.coalesce("s.slot", deadline - 1).alias("slot"), F.col("p.mix.place").alias("place")).alias("mix"))

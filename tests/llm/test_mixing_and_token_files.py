@@ -49,6 +49,31 @@ def test_long_sequences_keep_to_the_exact_weights(spark):
         assert r.mix.block / share - 1.001 < r.mix.slot < (r.mix.block + 1) / share + 0.001
 
 
+def _served_in_turn(weights, slots):
+    """Plain earliest deadline first: the source served in each slot, sources in the order of ``weights``."""
+    total, served, turns = sum(weights), [0] * len(weights), []
+    for slot in range(slots):
+        open_blocks = [(-(-(n + 1) * total // w), s) for s, (n, w) in enumerate(zip(served, weights)) if n * total // w <= slot]
+        turns.append(min(open_blocks)[1])
+        served[turns[-1]] += 1
+    return turns
+
+
+@pytest.mark.parametrize("weights", [[500, 300, 150, 50], [7001, 2996, 2, 1], [9000, 900, 97, 3]])
+def test_schedule_equals_serving_slot_after_slot(spark, weights):
+    named = spark.createDataFrame([(f"s{i}", float(w)) for i, w in enumerate(weights)], "source string, weight double")
+    rows = schedule(named, 25_000).orderBy("slot").collect()
+    assert [int(r.source_key[2:]) for r in rows] == _served_in_turn(weights, 25_000)
+
+
+def test_very_small_weights(spark):
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), F.expr("array('a', 'b', 'rare')[id % 3]").alias("source"), F.lit("x" * 10).alias("text"))
+    weights = spark.createDataFrame([("a", 0.6), ("b", 0.4), ("rare", 1e-8)], "source string, weight double")
+    rows = mix_sources(docs, weights, block_chars=10).collect()
+    assert len(rows) == len({r.mix.slot for r in rows}) == 60
+    assert all(r.mix.release <= r.mix.slot < r.mix.deadline for r in rows)
+
+
 def test_mixing_odd_documents(spark):
     found = mix_sources(odd_documents(spark)).collect()
     assert len(found) == len(odd_rows()) and all(r.mix.slot is not None for r in found)
