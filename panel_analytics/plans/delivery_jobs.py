@@ -40,21 +40,16 @@ def clean_delivered_files(lines: DataFrame, out_dir: str, replace: bool = False)
     Layout under ``out_dir``: ``report/`` (Parquet, one row per file) and
     ``files/arquivo=<file>/`` holding the cleaned file: normalised header,
     extra columns kept, ratio and total recomputed.  A failing file writes
-    nothing.  The report is written first and read back, so the clean lines
-    are selected from a stored result instead of recomputing the checks.
+    nothing.
     ``replace=True`` replaces an earlier run's output in ``out_dir`` (a folder
     this job claimed), so a rerun gives the same files.
     """
-    spark = lines.sparkSession
     mode = "errorifexists"
     if replace:
-        claim_folder(spark, out_dir, "clean_delivered_files")
+        claim_folder(lines.sparkSession, out_dir, "clean_delivered_files")
         mode = "overwrite"
-    report, prepared = C.file_checks(lines)
-    report.write.mode(mode).parquet(f"{out_dir}/report")
-    report = spark.read.parquet(f"{out_dir}/report")
-    C.write_clean_files(C.clean_file_lines(lines, report, prepared), f"{out_dir}/files", mode)
-    return report
+    with C.cleaned_files(lines, f"{out_dir}/report", f"{out_dir}/files", mode) as (report, _):
+        return report
 
 
 def etl_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,15 +33,10 @@ def refresh_from_deliveries(lines: DataFrame, out_dir: str) -> DataFrame:
     """Run the flow over delivered lines into ``out_dir``; returns the national trend."""
     spark = lines.sparkSession
     claim_folder(spark, out_dir, "end_to_end_refresh")
-    report, prepared = C.file_checks(lines)
-    report.write.mode("overwrite").parquet(f"{out_dir}/report")
-    report = spark.read.parquet(f"{out_dir}/report")
-
-    C.write_clean_files(C.clean_file_lines(lines, report, prepared), f"{out_dir}/files", "overwrite")
-
-    rows = C.panel_rows_from_clean(prepared, report).select(*PANEL_COLUMNS)
-    (arranged_by(rows, S.PERIOD).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(S.PERIOD).parquet(f"{out_dir}/panel"))
+    with C.cleaned_files(lines, f"{out_dir}/report", f"{out_dir}/files", "overwrite") as (report, checked):
+        rows = C.panel_rows_from_clean(checked, report).select(*PANEL_COLUMNS)
+        (arranged_by(rows, S.PERIOD).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(S.PERIOD).parquet(f"{out_dir}/panel"))
     table = spark.read.parquet(f"{out_dir}/panel").select(*PANEL_COLUMNS)
 
     run_sql_analysis_overwrite(table, f"{out_dir}/analyses")

@@ -133,3 +133,13 @@ def test_small_files_are_written_one_part_each(spark, scratch):
     C.write_clean_files(C.clean_file_lines(df, report, prepared), f"{scratch}/small")
     folder = f"{scratch}/small/arquivo=a.csv"
     assert len([p for p in os.listdir(folder) if p.startswith("part-")]) == 1
+
+
+def test_lines_are_parsed_once_for_report_and_files(spark, scratch):
+    df = spark.createDataFrame(made_up_rows(), "arquivo string, linha int, texto string")
+    with C.cleaned_files(df, f"{scratch}/report", f"{scratch}/files", "errorifexists") as (report, rows):
+        assert rows.is_cached
+        assert sorted(report.collect()) == sorted(C.file_checks(df)[0].collect())
+        passing = {r.arquivo for r in report.collect() if r.status == "ok"}
+    assert not rows.is_cached
+    assert {d.removeprefix("arquivo=") for d in os.listdir(f"{scratch}/files") if d.startswith("arquivo=")} == passing
