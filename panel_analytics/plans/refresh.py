@@ -34,7 +34,7 @@ def refresh_from_deliveries(lines: DataFrame, out_dir: str) -> DataFrame:
     spark = lines.sparkSession
     claim_folder(spark, out_dir, "end_to_end_refresh")
     with C.cleaned_files(lines, f"{out_dir}/report", f"{out_dir}/files", "overwrite") as (report, checked):
-        rows = C.panel_rows_from_clean(checked, report).select(*PANEL_COLUMNS)
+        rows = C.panel_rows_from_clean(checked.where("_row"), report).select(*PANEL_COLUMNS)
         (arranged_by(rows, S.PERIOD).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(S.PERIOD).parquet(f"{out_dir}/panel"))
     table = spark.read.parquet(f"{out_dir}/panel").select(*PANEL_COLUMNS)
