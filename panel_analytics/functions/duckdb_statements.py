@@ -12,3 +12,8 @@ TYPED_PANEL = f"WITH panel AS (SELECT * FROM area_income WHERE {VALID_ROW} AND r
 
 PANEL = f"WITH panel AS (SELECT * FROM area_income WHERE {VALID_ROW}), " \
         "latest AS (SELECT * FROM panel WHERE ano = (SELECT max(ano) FROM panel)) "
+
+#: Sum of incomes that does not depend on the order of the rows; values beyond the typed table's precision add as doubles.
+EXACT_INCOME_SUM = (
+    "(coalesce(sum(CASE WHEN renda_media BETWEEN 0.1 AND 1e10 THEN renda_media::VARCHAR::DECIMAL(38,18) END)::VARCHAR::DOUBLE, 0) "
+    "+ coalesce(sum(CASE WHEN renda_media NOT BETWEEN 0.1 AND 1e10 THEN renda_media END), 0))")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
-from panel_analytics.functions.duckdb_statements import PANEL
+from panel_analytics.functions.duckdb_statements import EXACT_INCOME_SUM, PANEL
 from panel_analytics.functions.expressions import add_parts, exact_parts, exact_sum, mean, round2, sorted_join
 from panel_analytics.operators.panel import latest_period_value, latest_slice
 
@@ -172,7 +172,7 @@ DASHBOARD_CUBE_SQL = PANEL + (
     "CASE WHEN m & 4 > 0 THEN 'uf' END) AS nivel, CASE WHEN m & 1 > 0 THEN ano END AS a, CASE WHEN m & 2 > 0 THEN regiao END AS r, "
     "CASE WHEN m & 4 > 0 THEN uf END AS u FROM panel p, range(8) t(m)), "
     "l AS (SELECT *, max(ano) OVER (PARTITION BY m, a, r, u) AS last FROM g), "
-    "s AS (SELECT nivel, a, r, u, uf, last, sum(renda_media) AS s, count(*) AS n, sum(renda_media * populacao::DOUBLE) AS aw, "
+    f"s AS (SELECT nivel, a, r, u, uf, last, {EXACT_INCOME_SUM} AS s, count(*) AS n, sum(renda_media * populacao::DOUBLE) AS aw, "
     "sum(populacao::DOUBLE) AS w FROM l WHERE ano = last GROUP BY ALL), "
     "e AS (SELECT *, CASE WHEN uf IS NOT NULL THEN s / n END AS m, max(m) OVER c AS hi, min(m) OVER c AS lo FROM s "
     "WINDOW c AS (PARTITION BY nivel, a, r, u)) "

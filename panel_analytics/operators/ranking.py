@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panel_analytics import schema as S
-from panel_analytics.functions.duckdb_statements import PANEL, TYPED_PANEL
+from panel_analytics.functions.duckdb_statements import EXACT_INCOME_SUM, PANEL, TYPED_PANEL
 from panel_analytics.functions.expressions import exact_mean, mean, sorted_join
 from panel_analytics.operators.aggregates import dispersion_by_entity
 from panel_analytics.operators.panel import latest_slice
@@ -128,7 +128,7 @@ PREVIEW_SQL = PANEL + (
     "populacao NULLS LAST, salario_minimo NULLS LAST, renda_em_sal_min NULLS LAST, "
     "renda_total_estimada NULLS LAST, registro NULLS LAST LIMIT 5")
 STATE_RANK_CHANGES_SQL = TYPED_PANEL + (
-    ", m AS (SELECT uf, ano, avg(renda_media) AS renda_media FROM panel GROUP BY uf, ano), "
+    f", m AS (SELECT uf, ano, {EXACT_INCOME_SUM} / count(*) AS renda_media FROM panel GROUP BY uf, ano), "
     "p AS (SELECT *, rank() OVER (PARTITION BY ano ORDER BY renda_media DESC)::INT AS posicao FROM m), "
     "q AS (SELECT *, lag(posicao) OVER (PARTITION BY uf ORDER BY ano) AS posicao_prev FROM p) "
     "SELECT uf, ano, renda_media, posicao, posicao_prev, posicao_prev - posicao AS mudanca FROM q")
